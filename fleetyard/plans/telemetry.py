@@ -330,3 +330,5 @@ SELECT routekey, vin, count(*) AS readings, any_value(rep) AS reported_km,
          AS ratio
 FROM sq GROUP BY routekey, vin HAVING count(*) >= 2
 """
+
+VEHICLE_STATUS_STREAM_SQL = f"SELECT * EXCLUDE (received_at) FROM ({VEHICLE_LATEST_STATUS_SQL})"
