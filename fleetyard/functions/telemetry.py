@@ -8,7 +8,7 @@ then converted with ``try_cast``; nothing here raises on dirty input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,17 @@ def parse(payload: Column, schema: T.StructType) -> Column:
     return F.from_json(payload, schema, _JSON_OPTIONS)
 
 
+def with_parsed(df: DataFrame, payload: str, schema: T.StructType, name: str) -> DataFrame:
+    """Add column ``name``: ``payload`` parsed once per row.
+
+    The parse is the argument of a one-element ``explode``. Filters on fields
+    of the result then stay above the generator: the optimizer can neither
+    inline the parse into every reference of a filter nor push it below an
+    earlier repartition, so each payload is parsed exactly once, in parallel.
+    """
+    return df.select("*", F.explode(F.array(parse(F.col(payload), schema))).alias(name))
+
+
 def is_object(payload: Column, parsed: Column) -> Column:
     """True when the payload is a JSON object.
 

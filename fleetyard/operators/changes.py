@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetyard.functions import tagged as tg
+from fleetyard.functions.telemetry import with_parsed
 from fleetyard.operators.versions import latest_by_key
 
 NOTIFIED_KINDS = ["INSERT", "MODIFY", "DELETE"]
@@ -115,8 +116,9 @@ def status_transitions(changes: DataFrame) -> DataFrame:
     """Status changes per day: MODIFY events (one per event id) whose old and new status differ."""
     status = T.StructType([T.StructField("status", tg.tag_struct("S"))])
     mods = changes.filter(F.col("event_name") == "MODIFY").dropDuplicates(["event_id"])
-    old = tg.text(F.from_json("old_image", status)["status"])
-    new = tg.text(F.from_json("new_image", status)["status"])
+    mods = with_parsed(with_parsed(mods, "old_image", status, "__old"), "new_image", status, "__new")
+    old = tg.text(F.col("__old")["status"])
+    new = tg.text(F.col("__new")["status"])
     return (mods.select(F.to_date("approx_creation_time").alias("day"), old.alias("from_status"),
                         new.alias("to_status"))
             .filter(F.col("from_status").isNotNull() & F.col("to_status").isNotNull()

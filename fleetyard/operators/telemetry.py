@@ -38,7 +38,7 @@ def classify_readings(messages: DataFrame) -> DataFrame:
     absent, NULL, not a number, or not an ISO-8601 time with zone.
     """
     rows = messages.filter(F.col("topic") == tm.TELEMETRY_TOPIC)
-    parsed = rows.withColumn("__j", tm.parse(F.col("payload"), tm.READING_SCHEMA))
+    parsed = tm.with_parsed(rows, "payload", tm.READING_SCHEMA, "__j")
     j = F.col("__j")
     values = {path: tm.field_value(j, path) for path in tm.REQUIRED_FIELDS}
     missing = F.when(~tm.is_object(F.col("payload"), j), F.lit("payload"))
@@ -191,9 +191,8 @@ def live_view(status: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def diagnostic_codes(messages: DataFrame) -> DataFrame:
     """Per fault code: messages listing it, distinct vehicles, first and last report time."""
-    rows = (messages.filter(F.col("topic") == tm.DIAGNOSTICS_TOPIC)
-            .dropDuplicates(["msg_id"])
-            .withColumn("__j", tm.parse(F.col("payload"), tm.DIAGNOSTIC_SCHEMA)))
+    rows = tm.with_parsed(messages.filter(F.col("topic") == tm.DIAGNOSTICS_TOPIC).dropDuplicates(["msg_id"]),
+                          "payload", tm.DIAGNOSTIC_SCHEMA, "__j")
     j = F.col("__j")
     ok = tm.is_object(F.col("payload"), j) & j["VIN"].isNotNull() & j["dtc"].isNotNull()
     codes = (rows.filter(ok)
@@ -207,8 +206,7 @@ def diagnostic_codes(messages: DataFrame) -> DataFrame:
 
 def alerts(messages: DataFrame) -> DataFrame:
     """Alert messages with a text event id, parsed (one row per message row)."""
-    rows = (messages.filter(F.col("topic") == tm.ALERTS_TOPIC)
-            .withColumn("__j", tm.parse(F.col("payload"), tm.ALERT_SCHEMA)))
+    rows = tm.with_parsed(messages.filter(F.col("topic") == tm.ALERTS_TOPIC), "payload", tm.ALERT_SCHEMA, "__j")
     j = F.col("__j")
     return (rows.filter(tm.is_object(F.col("payload"), j) & j["event_id"].isNotNull())
             .select(j["event_id"].alias("event_id"), j["VIN"].alias("VIN"), j["type"].alias("type"),

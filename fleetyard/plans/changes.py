@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetyard.operators import changes as ch
-from fleetyard.sources.lake import read_table
+from fleetyard.sources.lake import read_table, spread
 
 
 def job_changes(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "job_changes")
+    return spread(read_table(spark, root, "job_changes"))
 
 
 def select_job_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -14,11 +14,11 @@ from fleetyard.operators import sequence
 from fleetyard.operators import telemetry as tel
 from fleetyard.operators.versions import current_rows, one_current_row
 from fleetyard.session import run_dir
-from fleetyard.sources.lake import read_table
+from fleetyard.sources.lake import read_table, spread
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "telemetry_messages")
+    return spread(read_table(spark, root, "telemetry_messages"))
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
