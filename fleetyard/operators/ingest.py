@@ -19,11 +19,12 @@ def new_rows(df: DataFrame, ledger: DataFrame | None, hash_column: str = "row_ha
     """Rows whose fingerprint is not in the ledger; every row when there is no ledger.
 
     A left-anti join: the strategy is Spark's. The ledger grows with history,
-    so it is never forced into a broadcast.
+    so it is never forced into a broadcast; repeated fingerprints are folded
+    map-side first, and that exchange on the fingerprint also serves the join.
     """
     if ledger is None:
         return df
-    return df.join(ledger.select(hash_column), hash_column, "left_anti")
+    return df.join(ledger.select(hash_column).distinct(), hash_column, "left_anti")
 
 
 def stamp_ingestion(df: DataFrame, run_ts: dt.datetime, column: str = "ingested_at",
@@ -45,12 +46,15 @@ def changed_since(df: DataFrame, column: str, since: dt.datetime | None) -> Data
     return df.filter(F.col(column) > F.lit(since).cast("timestamp"))
 
 
-def first_landing(history: DataFrame, day_column: str, hash_column: str = "row_hash") -> DataFrame:
-    """Rows that a day-by-day hash ingestion of ``history`` would land, in one pass.
+def landed_per_day(history: DataFrame, day_column: str, hash_column: str = "row_hash") -> DataFrame:
+    """Rows a day-by-day hash ingestion of ``history`` would land per day, in one pass.
 
     A row of day d lands when no earlier day holds its fingerprint, which is
     the same as d being the fingerprint's first day; repeats within that day
-    all land. The window is keyed by fingerprint, which spreads evenly.
+    all land. Rows are first counted per (fingerprint, day) with a partial
+    aggregate, so a row repeated many times is one row before any window.
     """
+    per_day = history.groupBy(hash_column, day_column).agg(F.count(F.lit(1)).alias("__n"))
     first = F.min(day_column).over(Window.partitionBy(hash_column))
-    return history.withColumn("__first", first).filter(F.col(day_column) == F.col("__first")).drop("__first")
+    return (per_day.withColumn("__first", first).filter(F.col(day_column) == F.col("__first"))
+            .groupBy(day_column).agg(F.sum("__n").alias("rows_landed")))

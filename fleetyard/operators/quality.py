@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetyard.functions.values import full_match, is_blank, row_hash, strip, string_columns
+from fleetyard.operators import sequence
 
 # Validation patterns: a well-formed email address, and an international phone
 # number ("+", then four groups of 1 to 4 digits, optionally separated).
@@ -103,6 +104,22 @@ def rank_duplicate_keys(df: DataFrame, keys: Sequence[str], order_by: Sequence)
     return df.withColumn("dup_rank", F.row_number().over(w))
 
 
+def rank_within_key(df: DataFrame, keys: Sequence[str], day_column: str, hash_column: str = "row_hash",
+                    fanout_bits: int = 8) -> DataFrame:
+    """``dup_rank`` within each key, newest day first, then smallest fingerprint.
+
+    Equal to a row number over the key, but computed per (key, day,
+    fingerprint prefix) bucket with the counts of earlier buckets added from a
+    small per-bucket table, so one key holding a large share of the rows
+    (such as the NULL key) is ranked by many tasks.
+    """
+    prefix = F.conv(F.substring(F.col(hash_column), 1, fanout_bits // 4), 16, 10).cast("long")
+    bucket = (-F.unix_date(F.col(day_column))).cast("long") * F.lit(1 << fanout_bits) + prefix
+    ranked = sequence.with_running_count(df, keys, [F.col(day_column).desc(), F.col(hash_column).asc()],
+                                         bucket, F.lit(True), "dup_rank")
+    return ranked.withColumn("dup_rank", F.col("dup_rank").cast("int"))
+
+
 def split_duplicate_keys(df: DataFrame, keys: Sequence[str], order_by: Sequence):
     """(unique, duplicates): the first row per key by ``order_by`` against the rest."""
     ranked = rank_duplicate_keys(df, keys, order_by)

@@ -92,8 +92,7 @@ def account_strip_whitespace(spark: SparkSession, root: str) -> DataFrame:
 
 def account_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every row ranked within its account id: newest day first, then fingerprint."""
-    ranked = quality.rank_duplicate_keys(hashed_accounts(spark, root), ["account_id"],
-                                         [F.col(DAY).desc(), F.col("row_hash").asc()])
+    ranked = quality.rank_within_key(hashed_accounts(spark, root), ["account_id"], DAY, "row_hash")
     return ranked.select(DAY, "account_id", "row_hash", "dup_rank",
                          (F.col("dup_rank") > 1).alias("is_duplicate"))
 
@@ -209,8 +208,7 @@ def account_run_counts(spark: SparkSession, root: str) -> DataFrame:
     df = accounts(spark, root)
     src = ingest.stringify_columns(df, runs.AUDIT_TEXT_COLUMNS)
     hashed = quality.with_row_hash(src, exclude=[DAY])
-    landed = ingest.first_landing(hashed.select(DAY, "row_hash"), DAY)
-    per_day = landed.groupBy(DAY).agg(F.count(F.lit(1)).alias("rows_landed"))
+    per_day = ingest.landed_per_day(hashed.select(DAY, "row_hash"), DAY)
     days = df.select(DAY).distinct()
     counts = (days.join(per_day, DAY, "left")
               .select(F.col(DAY).alias("load_date"), F.lit(SCHEMA).alias("schema_name"),
