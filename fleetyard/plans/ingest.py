@@ -33,9 +33,15 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _days(df: DataFrame | None, column: str) -> set:
+    """Partition values of ``column`` present in a partitioned dataset, from its file listing."""
     if df is None:
         return set()
-    return {r[0] for r in df.select(column).distinct().collect()}
+    found = set()
+    for path in df.inputFiles():
+        for part in path.split("/"):
+            if part.startswith(f"{column}="):
+                found.add(part.split("=", 1)[1])
+    return found
 
 
 def repair_ledger(spark: SparkSession, raw_path: str, ledger_path: str) -> None:
@@ -47,7 +53,7 @@ def repair_ledger(spark: SparkSession, raw_path: str, ledger_path: str) -> None:
     raw = read_or_none(spark, raw_path)
     missing = _days(raw, "load_date") - _days(read_or_none(spark, ledger_path), "load_date")
     if missing:
-        (raw.filter(F.col("load_date").isin(sorted(missing))).select("row_hash", "load_date")
+        (raw.filter(F.col("load_date").cast("string").isin(sorted(missing))).select("row_hash", "load_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_date").parquet(ledger_path))
 
