@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetyard.operators.telemetry import by_key_in_order
+
 FIELDS = ["title", "content", "author", "url"]
 
 OUTPUT_SCHEMA = ("kind string, id string, seq long, op string, title string, content string, author string, "
@@ -37,7 +39,7 @@ def apply_mutations(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     cols = log.select("id", "seq", "op", "expected_version", "direction",
                       *[F.col("fields")[f].alias(f"v_{f}") for f in FIELDS],
                       *[F.map_contains_key("fields", f).alias(f"has_{f}") for f in FIELDS])
-    ordered = cols.repartition("id").sortWithinPartitions("id", "seq")
+    ordered = by_key_in_order(cols, "id", "seq")
     out = ordered.groupBy("id").applyInPandas(_replay, schema=OUTPUT_SCHEMA)
     state = out.filter(F.col("kind") == "state").select("id", *FIELDS, "ups", "downs", "version")
     rejected = out.filter(F.col("kind") == "rejected").select("id", "seq", "op", "reason")

@@ -8,6 +8,7 @@ batch table and inside a streaming micro-batch.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -248,12 +249,23 @@ def filter_jitter(deduped: DataFrame) -> DataFrame:
     (the group is never loaded whole), sorted by time within the vehicle.
     """
     pts = deduped.select("VIN", "timestamp", "latitude", "longitude", "accuracy")
-    ordered = pts.repartition("VIN").sortWithinPartitions("VIN", "timestamp")
+    ordered = by_key_in_order(pts, "VIN", "timestamp")
     return ordered.groupBy("VIN").applyInPandas(
         _walk_jitter, schema="VIN string, timestamp timestamp, latitude decimal(18,8), "
                              "longitude decimal(18,8), accuracy decimal(18,8), distance_m double")
 
 
+def by_key_in_order(df: DataFrame, key: str, order: str) -> DataFrame:
+    """Rows hash-partitioned by ``key`` into the session's shuffle partition count, sorted by
+    (key, order) within each partition, ready for an ordered grouped Pandas function.
+
+    The explicit count keeps adaptive execution from merging this CPU-heavy
+    stage into a few tasks just because its input is small in bytes.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).sortWithinPartitions(key, order)
+
+
 def _walk_jitter(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     last = None
     last_ts = None
@@ -263,9 +275,9 @@ def _walk_jitter(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Dat
             raise ValueError("readings of a vehicle reached the jitter filter out of time order")
         if len(ts):
             last_ts = ts[-1]
-        lat = batch["latitude"].astype(float).to_numpy()
-        lon = batch["longitude"].astype(float).to_numpy()
-        acc = batch["accuracy"].astype(float).to_numpy()
+        lat = batch["latitude"].astype(float).tolist()
+        lon = batch["longitude"].astype(float).tolist()
+        acc = batch["accuracy"].astype(float).tolist()
         keep = np.zeros(len(batch), dtype=bool)
         dist = np.full(len(batch), np.nan)
         for i in range(len(batch)):
@@ -284,10 +296,10 @@ def _walk_jitter(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Dat
 
 
 def _haversine_m(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
-    p1, p2 = np.radians(lat1), np.radians(lat2)
-    dphi, dlmb = p2 - p1, np.radians(lon2) - np.radians(lon1)
-    a = np.sin(dphi / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dlmb / 2) ** 2
-    return float(2.0 * EARTH_RADIUS_M * np.arcsin(min(1.0, np.sqrt(a))))
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    dphi, dlmb = p2 - p1, math.radians(lon2) - math.radians(lon1)
+    a = math.sin(dphi / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dlmb / 2) ** 2
+    return 2.0 * EARTH_RADIUS_M * math.asin(min(1.0, math.sqrt(a)))
 
 
 def route_waypoints(routes: DataFrame) -> DataFrame:
