@@ -76,3 +76,30 @@ def test_notification_stream_restart_equals_batch(spark, request, which, scratch
     assert rows_of_spark(notifications.outbox(spark, out)) == rows_of_spark(cp.job_change_notifications_batch(spark, root))
     counts = notifications.batch_counts(spark, out).collect()
     assert sum(r["records_processed"] for r in counts) == spark.read.parquet(f"{root}/job_changes.parquet").count()
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_job_state_stream_restart_equals_batch(spark, request, which, scratch):
+    from fleetyard.streaming import job_state
+
+    root = request.getfixturevalue(which)
+    live, rest = _stage(spark, root, "job_changes", "approx_creation_time", scratch)
+    out = f"{scratch}/out"
+    job_state.run(spark, live, out, max_files=1)
+    rest()
+    job_state.run(spark, live, out, max_files=1)
+    assert rows_of_spark(job_state.current_jobs(spark, out)) == rows_of_spark(cp.job_state_from_changes(spark, root))
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_routing_stream_restart_equals_batch(spark, request, which, scratch):
+    from fleetyard.streaming import routing
+
+    root = request.getfixturevalue(which)
+    live, rest = _stage(spark, root, "telemetry_messages", "received_at", scratch)
+    out = f"{scratch}/out"
+    routing.run(spark, live, out, max_files=1)
+    rest()
+    routing.run(spark, live, out, max_files=1)
+    assert rows_of_spark(routing.routed(spark, out)) == rows_of_spark(tp.telemetry_topic_routing(spark, root))
+    assert rows_of_spark(routing.alert_table(spark, out)) == rows_of_spark(tp.alert_latest_by_event(spark, root))
