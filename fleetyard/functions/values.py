@@ -33,6 +33,15 @@ def strip(c: Column) -> Column:
     return F.btrim(c, F.lit(STRIP_CHARS))
 
 
+# Leading or trailing run of Unicode white space (space separators, tabs, line breaks).
+UNICODE_EDGE_SPACE = r"(?U)^\s+|\s+\z"
+
+
+def trim_unicode(c: Column) -> Column:
+    """Remove leading and trailing Unicode white space, no-break spaces included."""
+    return F.regexp_replace(c, UNICODE_EDGE_SPACE, "")
+
+
 def as_text(df: DataFrame, name: str) -> Column:
     """A value as fingerprint text: decimals at their scale, dates yyyy-MM-dd,
     timestamps ``yyyy-MM-dd HH:mm:ss`` with the fraction's trailing zeros dropped

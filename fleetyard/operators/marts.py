@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetyard.functions.values import trim_unicode
+
 HAUL_JOB_COLUMNS = [
     "customersitename", "registrationno", "workperformeddatekey", "hourschargeable",
     "totalcollectedweight", "totalcollectedvolume", "routeno", "driver", "iscompleted",
@@ -77,7 +79,7 @@ def site_monthly_revenue(jobs: DataFrame) -> DataFrame:
     ``jobs`` holds joined fact and detail rows. The aggregate is partial on
     the map side, so a site with many jobs costs one row per task to shuffle.
     """
-    site = F.regexp_replace("customersitename", r"^[ \t\n\r\f\u000B]+|[ \t\n\r\f\u000B]+$", "")
+    site = trim_unicode(F.col("customersitename"))
     return (jobs.groupBy(site.alias("site"), F.trunc("workperformeddatekey", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("jobs"),
                  F.count_if(F.col("iscompleted")).alias("completed_jobs"),
@@ -88,7 +90,7 @@ def site_monthly_revenue(jobs: DataFrame) -> DataFrame:
 
 def driver_monthly_jobs(jobs: DataFrame) -> DataFrame:
     """Jobs, chargeable hours and completed share per (trimmed) driver and month."""
-    driver = F.regexp_replace("driver", r"^[ \t\n\r\f\u000B]+|[ \t\n\r\f\u000B]+$", "")
+    driver = trim_unicode(F.col("driver"))
     return (jobs.filter(F.col("driver").isNotNull() & F.col("workperformeddatekey").isNotNull())
             .groupBy(driver.alias("driver"), F.trunc("workperformeddatekey", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("jobs"),

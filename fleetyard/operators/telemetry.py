@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetyard.functions import telemetry as tm
-from fleetyard.functions.values import strip
+from fleetyard.functions.values import trim_unicode
 from fleetyard.operators import sequence
 from fleetyard.operators.versions import latest_by_key
 
@@ -176,8 +176,8 @@ def hourly_rollup(deduped: DataFrame) -> DataFrame:
 
 
 def normalised_registration(c: Column) -> Column:
-    """Registration compared across sources: white space stripped, upper case."""
-    return F.upper(strip(c))
+    """Registration compared across sources: edge white space (Unicode) removed, upper case."""
+    return F.upper(trim_unicode(c))
 
 
 def live_view(status: DataFrame, vehicles: DataFrame) -> DataFrame:

@@ -139,7 +139,7 @@ JOIN {_current('route_details', 'routekey')} r
   ON f.routedatekey = r.routedate AND f.routeno = r.routeno AND f.routekey = r.routekey
 """
 
-_TRIM = "regexp_replace({c}, '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g')"
+_TRIM = "regexp_replace({c}, '^[\\s\\p{{Z}}\\x{{0B}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{0B}}\\x{{85}}]+$', '', 'g')"
 
 SITE_MONTHLY_REVENUE_SQL = f"""
 SELECT {_TRIM.format(c='j.customersitename')} AS site,

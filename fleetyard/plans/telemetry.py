@@ -157,7 +157,7 @@ def route_distance_vs_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
-_STRIP = "trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+_STRIP = "regexp_replace({c}, '^[\\s\\p{{Z}}\\x{{0B}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{0B}}\\x{{85}}]+$', '', 'g')"
 _CURRENT = """SELECT DISTINCT * FROM {t} a WHERE {k} IS NOT NULL
   AND load_date = (SELECT max(load_date) FROM {t} b WHERE b.{k} = a.{k})"""
 CURRENT_ROUTE_FACTS = _CURRENT.format(t="route_facts", k="routekey")
@@ -302,7 +302,7 @@ WITH s AS ({VEHICLE_LATEST_STATUS_SQL}),
 v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vehiclekey ORDER BY load_date DESC) AS rn
                      FROM fleet_vehicles WHERE vehiclekey IS NOT NULL) WHERE rn = 1 AND vin IS NOT NULL)
 SELECT s.VIN, s."timestamp", s.latitude, s.longitude, s.speed, s.batterySOC, v.vehiclekey,
-       upper(trim(v.registrationno, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS registrationno,
+       upper({_STRIP.format(c='v.registrationno')}) AS registrationno,
        v.vehicletype, v.depot
 FROM s LEFT JOIN v ON s.VIN = v.vin
 """
