@@ -130,6 +130,34 @@ def daily_distance(deduped: DataFrame) -> DataFrame:
                  F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")))
 
 
+TRIP_GAP_SECONDS = 15 * 60
+
+
+def trip_segments(deduped: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
+    """Split each vehicle's readings into trips at gaps longer than ``gap_seconds``.
+
+    A reading starts a trip when it is the vehicle's first or follows the
+    previous reading by more than the gap. Trips are numbered by a running
+    count of starts and measured from consecutive readings of the same trip;
+    both steps work per (vehicle, time bucket), so a busy vehicle is spread
+    over many tasks.
+    """
+    pts = deduped.select("VIN", "timestamp", F.col("latitude").cast("double").alias("lat"),
+                         F.col("longitude").cast("double").alias("lon"))
+    prev = sequence.with_max_before(pts, ["VIN"], ["timestamp"], _bucket(), "timestamp", "__prev")
+    gap = F.unix_micros("timestamp") - F.unix_micros("__prev")
+    starts = F.col("__prev").isNull() | (gap > F.lit(gap_seconds * 1_000_000))
+    numbered = sequence.with_running_count(prev, ["VIN"], ["timestamp"], _bucket(), starts, "trip")
+    nxt = sequence.with_next(numbered.drop("__prev"), ["VIN", "trip"], ["timestamp"], _bucket(), ["lat", "lon"])
+    step = haversine(F.col("lat"), F.col("lon"), F.col("next_lat"), F.col("next_lon"), EARTH_RADIUS_KM)
+    return (nxt.groupBy("VIN", "trip")
+            .agg(F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
+                 F.count(F.lit(1)).alias("readings"), F.coalesce(F.sum(step), F.lit(0.0)).alias("km"))
+            .select("VIN", F.col("trip").cast("long").alias("trip"), "start_ts", "end_ts", "readings",
+                    ((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(60_000_000.0)).alias("minutes"),
+                    "km"))
+
+
 def arrival_lag(readings: DataFrame) -> DataFrame:
     """Delivery delay and out-of-order arrivals per vehicle and UTC day of the reading.
 

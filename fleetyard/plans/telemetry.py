@@ -69,6 +69,30 @@ def telemetry_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     return tel.arrival_lag(readings(spark, root))
 
 
+def vehicle_trip_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per vehicle: readings split at gaps of more than 15 minutes, with duration and distance."""
+    return tel.trip_segments(deduped(spark, root))
+
+
+def depot_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per depot and day: vehicles on the books, vehicles that sent readings, and their kilometres.
+
+    Vehicles are the current fleet rows with a VIN; a vehicle counts as active
+    on a day when it has at least one reading that day.
+    """
+    fleet = (current_vehicles(spark, root).filter(F.col("vin").isNotNull())
+             .select(F.col("vin").alias("__vin"), "depot"))
+    fleet_size = fleet.groupBy("depot").agg(F.count_distinct("__vin").alias("vehicles"))
+    daily = tel.daily_distance(deduped(spark, root))
+    active = (daily.join(fleet, daily["VIN"] == fleet["__vin"], "inner")
+              .groupBy("depot", "day")
+              .agg(F.count_distinct("VIN").alias("active_vehicles"), F.sum("km").alias("km")))
+    sized = active.join(fleet_size.withColumnRenamed("depot", "__depot"),
+                        active["depot"].eqNullSafe(F.col("__depot")), "left")
+    return (sized.select("depot", "day", "vehicles", "active_vehicles", "km",
+                    (F.col("active_vehicles") / F.col("vehicles")).alias("active_share")))
+
+
 def speed_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile speed per vehicle."""
     return tel.speed_quantiles(deduped(spark, root))
@@ -331,4 +355,30 @@ SELECT routekey, vin, count(*) AS readings, any_value(rep) AS reported_km,
 FROM sq GROUP BY routekey, vin HAVING count(*) >= 2
 """
 
+VEHICLE_TRIP_SEGMENTS_SQL = f"""
+WITH d AS (SELECT VIN, "timestamp", CAST(latitude AS DOUBLE) AS lat1, CAST(longitude AS DOUBLE) AS lon1,
+                  lag("timestamp") OVER (PARTITION BY VIN ORDER BY "timestamp") AS prev
+           FROM ({DEDUP_SQL})),
+t AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us("timestamp") - epoch_us(prev) > 900000000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY VIN ORDER BY "timestamp") AS trip FROM d),
+s AS (SELECT *, lead(lat1) OVER w AS lat2, lead(lon1) OVER w AS lon2 FROM t
+      WINDOW w AS (PARTITION BY VIN, trip ORDER BY "timestamp"))
+SELECT VIN, CAST(trip AS BIGINT) AS trip, min("timestamp") AS start_ts, max("timestamp") AS end_ts,
+       count(*) AS readings, (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 60000000.0 AS minutes,
+       coalesce(sum({_HAVERSINE.format(r=tel.EARTH_RADIUS_KM)}), 0) AS km
+FROM s GROUP BY VIN, trip
+"""
+
+DEPOT_DAILY_ACTIVITY_SQL = f"""
+WITH v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vehiclekey ORDER BY load_date DESC) AS rn
+                          FROM fleet_vehicles WHERE vehiclekey IS NOT NULL) WHERE rn = 1 AND vin IS NOT NULL),
+size AS (SELECT depot, count(DISTINCT vin) AS vehicles FROM v GROUP BY depot),
+d AS ({VEHICLE_DAILY_DISTANCE_SQL}),
+a AS (SELECT v.depot, d.day, count(DISTINCT d.VIN) AS active_vehicles, sum(d.km) AS km
+      FROM d JOIN v ON d.VIN = v.vin GROUP BY v.depot, d.day)
+SELECT a.depot, a.day, size.vehicles, a.active_vehicles, a.km,
+       a.active_vehicles / size.vehicles AS active_share
+FROM a LEFT JOIN size ON a.depot IS NOT DISTINCT FROM size.depot
+"""
+
 VEHICLE_STATUS_STREAM_SQL = f"SELECT * EXCLUDE (received_at) FROM ({VEHICLE_LATEST_STATUS_SQL})"

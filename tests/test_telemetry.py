@@ -18,6 +18,8 @@ CASES = [
     (tp.telemetry_topic_routing, tp.TELEMETRY_TOPIC_ROUTING_SQL),
     (tp.vehicle_live_view, tp.VEHICLE_LIVE_VIEW_SQL),
     (tp.route_distance_vs_telemetry, tp.ROUTE_DISTANCE_VS_TELEMETRY_SQL),
+    (tp.vehicle_trip_segments, tp.VEHICLE_TRIP_SEGMENTS_SQL),
+    (tp.depot_daily_activity, tp.DEPOT_DAILY_ACTIVITY_SQL),
 ]
 
 
