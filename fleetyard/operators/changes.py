@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from fleetyard.functions import tagged as tg
 from fleetyard.functions.telemetry import with_parsed
 from fleetyard.operators.versions import latest_by_key
+from fleetyard.session import ship_package
 
 NOTIFIED_KINDS = ["INSERT", "MODIFY", "DELETE"]
 APPLIED_KINDS = ["INSERT", "MODIFY", "REMOVE"]
@@ -129,6 +130,7 @@ def status_transitions(changes: DataFrame) -> DataFrame:
 def notifications(changes: DataFrame, kinds: Sequence[str] = NOTIFIED_KINDS,
                   ids: Sequence[str] | None = None) -> DataFrame:
     """A plain-JSON payload of the new image for each kept event that has one."""
+    ship_package(changes.sparkSession)
     kept = changes.filter(F.col("event_name").isin(*kinds) & F.col("new_image").isNotNull())
     keyed = with_key(kept)
     if ids is not None:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetyard.operators.telemetry import by_key_in_order
+from fleetyard.session import ship_package
 
 FIELDS = ["title", "content", "author", "url"]
 
@@ -36,6 +37,7 @@ def apply_mutations(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``seq`` orders each id's commands (unique within an id).
     """
+    ship_package(log.sparkSession)
     cols = log.select("id", "seq", "op", "expected_version", "direction",
                       *[F.col("fields")[f].alias(f"v_{f}") for f in FIELDS],
                       *[F.map_contains_key("fields", f).alias(f"has_{f}") for f in FIELDS])

@@ -20,6 +20,7 @@ from fleetyard.functions import telemetry as tm
 from fleetyard.functions.values import trim_unicode
 from fleetyard.operators import sequence
 from fleetyard.operators.versions import latest_by_key
+from fleetyard.session import ship_package
 
 # Mean Earth radius used for great-circle distances.
 EARTH_RADIUS_KM = 6371.0088
@@ -276,6 +277,7 @@ def filter_jitter(deduped: DataFrame) -> DataFrame:
     time order by a grouped Pandas function. Rows reach it in Arrow batches
     (the group is never loaded whole), sorted by time within the vehicle.
     """
+    ship_package(deduped.sparkSession)
     pts = deduped.select("VIN", "timestamp", "latitude", "longitude", "accuracy")
     ordered = by_key_in_order(pts, "VIN", "timestamp")
     return ordered.groupBy("VIN").applyInPandas(

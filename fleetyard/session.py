@@ -7,8 +7,10 @@ finds the shared folder where jobs keep checkpoints, state and staged tables.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +72,35 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Jobs that run Python on executors (grouped Pandas functions, Pandas UDFs,
+    Python data sources) need the package on every worker. It is zipped once
+    per application (into the shared folder when that is a local path) and
+    added with ``addPyFile``, as ``spark-submit --py-files`` would.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = f"{shared_dir(spark)}/_python/{uuid.uuid4().hex}"
+    if "://" in folder and not folder.startswith("file:"):
+        local = tempfile.mkdtemp(prefix="fleetyard-pkg-")
+    else:
+        local = folder.replace("file:", "", 1)
+        os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "fleetyard.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("fleetyard", os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from fleetyard.session import ship_package
+
 PAGE_SIZE = 1000
 MAX_ROWS = 20_000_000
 
@@ -78,6 +80,7 @@ class _PagedReader(DataSourceReader):
 def scan_paged(spark: SparkSession, fetch: Callable[[int, int], list], schema: T.StructType | str,
                page_size: int = PAGE_SIZE, max_rows: int = MAX_ROWS, partitions: int = 8) -> DataFrame:
     """Rows of a paged API; ``fetch(offset, limit)`` returns one page's items (a list of dicts)."""
+    ship_package(spark)
     row_schema = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
 
     class PagedSource(DataSource):
@@ -123,6 +126,7 @@ class _EndpointReader(DataSourceReader):
 def scan_endpoints(spark: SparkSession, tables: Sequence[str], fetch: Callable[[str], tuple],
                    schema: T.StructType | str) -> DataFrame:
     """One GET per table; ``fetch(table)`` returns (status, JSON array text). Adds a ``table`` column."""
+    ship_package(spark)
     schema = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
     full = T.StructType([T.StructField("table", T.StringType())] + list(schema.fields))
 
