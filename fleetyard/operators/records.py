@@ -50,3 +50,33 @@ def page_by_group(records: DataFrame, group: str, key: str = "id", limit: int =
     return (records.filter(F.col(group).isNotNull())
             .withColumn("position", F.row_number().over(w).cast("int"))
             .filter(F.col("position") <= limit))
+
+
+def kth_smallest(values: DataFrame, column: str, k: int, accuracy: int = 10_000):
+    """The k-th smallest (0-based) value of ``column``, exactly, without sorting everything.
+
+    An approximate quantile gives a pivot whose rank is off by at most
+    n / ``accuracy``; one count places the pivot exactly, and the answer is
+    then a top-n over at most that many rows on the correct side of it.
+    """
+    col = F.col(column)
+    rows = values.select(col).filter(col.isNotNull())
+    n = rows.count()
+    if not 0 <= k < n:
+        raise ValueError(f"k={k} is outside 0..{n - 1}")
+    pivot = rows.agg(F.percentile_approx(col, (k + 0.5) / n, accuracy)).first()[0]
+    counts = rows.agg(F.count_if(col < F.lit(pivot)).alias("below"),
+                      F.count_if(col == F.lit(pivot)).alias("equal")).first()
+    below, equal = counts["below"], counts["equal"]
+    if below <= k < below + equal:
+        return pivot
+    if below <= k:
+        skip = below + equal
+        return rows.filter(col > F.lit(pivot)).orderBy(col.asc()).limit(k - skip + 1).agg(F.max(col)).first()[0]
+    return rows.filter(col < F.lit(pivot)).orderBy(col.desc()).limit(below - k).agg(F.min(col)).first()[0]
+
+
+def lower_median(values: DataFrame, column: str):
+    """The lower median of the distinct values of ``column``."""
+    distinct = values.select(column).filter(F.col(column).isNotNull()).distinct()
+    return kth_smallest(distinct, column, (distinct.count() - 1) // 2)

@@ -57,3 +57,15 @@ def test_results_do_not_depend_on_partitioning(spark, odd, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_kth_smallest_is_exact(spark):
+    from fleetyard.operators.records import kth_smallest, lower_median
+
+    values = [((i * 7919) % 1009) for i in range(1009)] + [None, None]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    ordered = sorted(v for v in values if v is not None)
+    for k in (0, 1, 500, 1007, 1008):
+        assert kth_smallest(df, "v", k, accuracy=20) == ordered[k]
+    dup = spark.createDataFrame([(v % 10,) for v in range(100)], "v long")
+    assert lower_median(dup, "v") == 4
