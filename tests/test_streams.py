@@ -10,6 +10,19 @@ from fleetyard.streaming import notifications, rollup, vehicle_status
 from tests.oracle import rows_of_spark
 
 
+_CLOCK = [1_700_000_000]
+
+
+def _place(src, folder):
+    """Copy a file into a streamed folder with a strictly later modification time than the last one."""
+    import os
+    import shutil
+    target = os.path.join(folder, os.path.basename(src))
+    shutil.copy(src, target)
+    _CLOCK[0] += 10
+    os.utime(target, (_CLOCK[0], _CLOCK[0]))
+
+
 def _split(spark, root, table, order_col, parts, dest):
     """Write ``table`` as ``parts`` files in ``order_col`` order under dest/<table>.parquet/."""
     df = spark.read.parquet(f"{root}/{table}.parquet")
@@ -29,11 +42,11 @@ def _stage(spark, root, table, order_col, scratch):
     live = f"{scratch}/live/{table}.parquet"
     os.makedirs(live)
     for f in files[:2]:
-        shutil.copy(f, live)
+        _place(f, live)
 
     def rest():
         for f in files[2:]:
-            shutil.copy(f, live)
+            _place(f, live)
     return f"{scratch}/live", rest
 
 
@@ -103,3 +116,65 @@ def test_routing_stream_restart_equals_batch(spark, request, which, scratch):
     routing.run(spark, live, out, max_files=1)
     assert rows_of_spark(routing.routed(spark, out)) == rows_of_spark(tp.telemetry_topic_routing(spark, root))
     assert rows_of_spark(routing.alert_table(spark, out)) == rows_of_spark(tp.alert_latest_by_event(spark, root))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("limit", [200, 3])
+def test_rate_stream_restart_equals_batch(spark, request, which, limit, scratch):
+    import glob
+    import os
+    import shutil
+
+    from fleetyard.operators import requests as rq
+    from fleetyard.streaming import rate_limit
+
+    root = request.getfixturevalue(which)
+    df = spark.read.parquet(f"{root}/web_requests.parquet")
+    hours = df.select(F.date_trunc("hour", "ts").alias("h")).distinct()
+    quarter = hours.withColumn("q", F.ntile(4).over(Window.orderBy("h")))
+    staged = df.join(quarter, F.date_trunc("hour", df["ts"]) == quarter["h"]).drop("h")
+    full = f"{scratch}/full/web_requests.parquet"
+    for q in range(1, 5):
+        staged.filter(F.col("q") == q).drop("q").coalesce(1).write.mode("append").parquet(full)
+    files = sorted(glob.glob(f"{full}/part-*.parquet"), key=os.path.getmtime)
+    live = f"{scratch}/live/web_requests.parquet"
+    os.makedirs(live)
+    for f in files[:2]:
+        _place(f, live)
+    out = f"{scratch}/out"
+    rate_limit.run(spark, f"{scratch}/live", out, limit=limit, max_files=1)
+    for f in files[2:]:
+        _place(f, live)
+    rate_limit.run(spark, f"{scratch}/live", out, limit=limit, max_files=1)
+    want = rq.flag_rate_excess(df, limit=limit).select("request_id", "client_ip", "ts", "window_count")
+    assert rows_of_spark(rate_limit.flagged(spark, out)) == rows_of_spark(want)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_jitter_stream_in_event_order_equals_batch(spark, request, which, scratch):
+    from fleetyard.streaming import jitter
+
+    root = request.getfixturevalue(which)
+    parsed = spark.read.parquet(f"{root}/telemetry_messages.parquet").withColumn(
+        "__ev", F.coalesce(F.try_to_timestamp(F.get_json_object("payload", "$.timestamp")), F.col("received_at")))
+    ordered = parsed.withColumn("__q", F.ntile(4).over(Window.orderBy("__ev")))
+    # Copies of one reading share an event time, so a split on event time keeps them together.
+    bounds = ordered.groupBy("__ev").agg(F.min("__q").alias("__q2"))
+    staged = ordered.drop("__q").join(bounds, "__ev").drop("__ev")
+    import glob
+    import os
+    import shutil
+    full = f"{scratch}/full/telemetry_messages.parquet"
+    for q in range(1, 5):
+        staged.filter(F.col("__q2") == q).drop("__q2").coalesce(1).write.mode("append").parquet(full)
+    files = sorted(glob.glob(f"{full}/part-*.parquet"), key=os.path.getmtime)
+    live = f"{scratch}/live/telemetry_messages.parquet"
+    os.makedirs(live)
+    for f in files[:2]:
+        _place(f, live)
+    out = f"{scratch}/out"
+    jitter.run(spark, f"{scratch}/live", out, max_files=1)
+    for f in files[2:]:
+        _place(f, live)
+    jitter.run(spark, f"{scratch}/live", out, max_files=1)
+    assert rows_of_spark(jitter.kept(spark, out)) == rows_of_spark(tp.position_jitter_filter(spark, root))
