@@ -38,9 +38,7 @@ def apply_mutations(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``seq`` orders each id's commands (unique within an id).
     """
     ship_package(log.sparkSession)
-    cols = log.select("id", "seq", "op", "expected_version", "direction",
-                      *[F.col("fields")[f].alias(f"v_{f}") for f in FIELDS],
-                      *[F.map_contains_key("fields", f).alias(f"has_{f}") for f in FIELDS])
+    cols = command_columns(log)
     ordered = by_key_in_order(cols, "id", "seq")
     out = ordered.groupBy("id").applyInPandas(_replay, schema=OUTPUT_SCHEMA)
     state = out.filter(F.col("kind") == "state").select("id", *FIELDS, "ups", "downs", "version")
@@ -56,6 +54,45 @@ def _frame(rows: list) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
 
 
+def apply_command(record: dict | None, op, given: dict, expected, direction) -> tuple[dict | None, str | None]:
+    """One command applied to one record (None when absent): (new record, rejection reason or None)."""
+    if op == "add":
+        new = {f: given.get(f) for f in FIELDS}
+        new.update(ups=1, downs=0, version=1)
+        return new, None
+    if op == "update":
+        if record is None or record["version"] != expected:
+            return record, "version_conflict"
+        new = dict(record)
+        new.update(given)
+        new["version"] += 1
+        return new, None
+    if op == "vote":
+        new = dict(record) if record else {f: None for f in FIELDS} | {"ups": 0, "downs": 0, "version": 0}
+        new["ups" if direction == "UP" else "downs"] += 1
+        new["version"] += 1
+        return new, None
+    if op == "delete":
+        if expected in (None, 0) or record is None or record["version"] == expected:
+            return None, None
+        return record, "version_conflict"
+    return record, "unknown_command"
+
+
+def command_values(row) -> tuple[dict, int | None]:
+    """The given fields (NULL meaning "remove") and the expected version of a command row."""
+    expected = None if pd.isna(row.expected_version) else int(row.expected_version)
+    given = {f: _clean(getattr(row, f"v_{f}")) for f in FIELDS if getattr(row, f"has_{f}")}
+    return given, expected
+
+
+def command_columns(log: DataFrame) -> DataFrame:
+    """A command log with each field split into its value and whether it was given."""
+    return log.select("id", "seq", "op", "expected_version", "direction",
+                      *[F.col("fields")[f].alias(f"v_{f}") for f in FIELDS],
+                      *[F.map_contains_key("fields", f).alias(f"has_{f}") for f in FIELDS])
+
+
 def _replay(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     record = None
     last_seq = None
@@ -65,31 +102,10 @@ def _replay(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             if last_seq is not None and row.seq < last_seq:
                 raise ValueError("commands of a record reached the replay out of order")
             last_seq = row.seq
-            expected = None if pd.isna(row.expected_version) else int(row.expected_version)
-            given = {f: _clean(getattr(row, f"v_{f}")) for f in FIELDS if getattr(row, f"has_{f}")}
-            if row.op == "add":
-                record = {f: given.get(f) for f in FIELDS}
-                record.update(ups=1, downs=0, version=1)
-            elif row.op == "update":
-                if record is None or record["version"] != expected:
-                    rejected.append((row.id, row.seq, row.op, "version_conflict"))
-                    continue
-                record.update(given)
-                record["version"] += 1
-            elif row.op == "vote":
-                record = record or {f: None for f in FIELDS} | {"ups": 0, "downs": 0, "version": 0}
-                if row.direction == "UP":
-                    record["ups"] += 1
-                else:
-                    record["downs"] += 1
-                record["version"] += 1
-            elif row.op == "delete":
-                if expected in (None, 0) or record is None or record["version"] == expected:
-                    record = None
-                else:
-                    rejected.append((row.id, row.seq, row.op, "version_conflict"))
-            else:
-                rejected.append((row.id, row.seq, row.op, "unknown_command"))
+            given, expected = command_values(row)
+            record, reason = apply_command(record, row.op, given, expected, row.direction)
+            if reason:
+                rejected.append((row.id, row.seq, row.op, reason))
         if rejected:
             yield _frame([("rejected", rid, seq, op, None, None, None, None, None, None, None, reason)
                           for rid, seq, op, reason in rejected])

@@ -61,8 +61,16 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
 
 
 def upsert_by_key(target: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace whole rows of ``target`` whose key appears in ``updates``; add new keys."""
+    """Replace whole rows of ``target`` whose key appears in ``updates``; add new keys.
+
+    Keys compare NULL-safe, so a NULL key is replaced like any other.
+    """
     if target is None:
         return updates
-    kept = target.join(updates.select(*keys).distinct(), list(keys), "left_anti")
+    incoming = updates.select(*[F.col(k).alias(f"__u_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        part = target[k].eqNullSafe(incoming[f"__u_{k}"])
+        cond = part if cond is None else cond & part
+    kept = target.join(incoming, cond, "left_anti")
     return kept.unionByName(updates, allowMissingColumns=True)

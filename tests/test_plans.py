@@ -69,3 +69,12 @@ def test_kth_smallest_is_exact(spark):
         assert kth_smallest(df, "v", k, accuracy=20) == ordered[k]
     dup = spark.createDataFrame([(v % 10,) for v in range(100)], "v long")
     assert lower_median(dup, "v") == 4
+
+
+def test_upsert_replaces_null_keys_too(spark):
+    from fleetyard.operators.versions import upsert_by_key
+
+    target = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, v long")
+    updates = spark.createDataFrame([(None, 20), ("c", 40)], "k string, v long")
+    got = sorted(upsert_by_key(target, updates, ["k"]).collect(), key=lambda r: (r.k or "", r.v))
+    assert [(r.k, r.v) for r in got] == [(None, 20), ("a", 1), ("b", 3), ("c", 40)]
