@@ -78,3 +78,12 @@ def test_upsert_replaces_null_keys_too(spark):
     updates = spark.createDataFrame([(None, 20), ("c", 40)], "k string, v long")
     got = sorted(upsert_by_key(target, updates, ["k"]).collect(), key=lambda r: (r.k or "", r.v))
     assert [(r.k, r.v) for r in got] == [(None, 20), ("a", 1), ("b", 3), ("c", 40)]
+
+
+def test_payload_is_parsed_once(spark, sf0001):
+    from fleetyard.plans import telemetry as tp
+
+    plan = tp.telemetry_flatten(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+    # The plan prints from the root down: the parse sits above the round-robin exchange.
+    assert "Exchange" not in plan or plan.index("Generate") < plan.index("Exchange")
