@@ -54,7 +54,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def committed_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids present under ``path`` (from the file listing; no data is read)."""
+    """Batch ids present under ``path``: the names of its ``batch_id=`` folders.
+
+    One directory listing through the Hadoop file system of ``path``; folders
+    appear only when their write commits. Falls back to the dataset's file
+    listing where the JVM gateway is not available.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hadoop_path):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+    except AttributeError:
+        pass
     try:
         files = spark.read.parquet(path).inputFiles()
     except Exception as e:
