@@ -1,14 +1,20 @@
 """The library imports on its own: no module depends on the registration or check folders."""
 
-import importlib
-import pkgutil
+import os
+import subprocess
 import sys
 
+CHECK = """
+import importlib, pkgutil, sys
 import fleetyard
+for info in pkgutil.walk_packages(fleetyard.__path__, prefix="fleetyard."):
+    importlib.import_module(info.name)
+bad = [n for n in sys.modules if n == "_checks" or n.startswith("_checks.") or n == "__spark_entry__"]
+assert not bad, bad
+"""
 
 
 def test_every_module_imports_without_registration_code():
-    for info in pkgutil.walk_packages(fleetyard.__path__, prefix="fleetyard."):
-        importlib.import_module(info.name)
-    assert not any(name == "_checks" or name.startswith("_checks.") for name in sys.modules)
-    assert "__spark_entry__" not in sys.modules
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    result = subprocess.run([sys.executable, "-c", CHECK], cwd=root, capture_output=True, text=True, timeout=120)
+    assert result.returncode == 0, result.stderr
