@@ -9,9 +9,9 @@ chunk once per choice of ``errors`` symbols left out finds every such pair by
 equality alone. Pairs found that way are confirmed on the full sets.
 
 Work per bucket stays in proportion to its size: exact copies are collapsed
-first, each bucket member is compared with the bucket's smallest member, and
-only members that still belong to different components are then compared with
-each other, so a group of many copies never becomes all its pairs.
+first, each document is compared with at most two of the smallest members of its
+buckets, and only members that still belong to different components are then
+compared with each other, so a group of many copies never becomes all its pairs.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetyard.llm.components import connected
 from fleetyard.session import run_dir, ship_package
 
+SKETCH = 128
+SKETCHED = ("n", "bits0", "bits1")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,7 +52,7 @@ class Scheme:
 
     @property
     def functions(self) -> int:
-        return self.chunks * self.symbols
+        return max(SKETCH, self.chunks * self.symbols)
 
 
 def shingles(text: str | None, words: int = 5) -> np.ndarray:
@@ -93,20 +95,26 @@ def chunk_keys(signatures: np.ndarray, scheme: Scheme) -> np.ndarray:
 
 
 def signed(docs: DataFrame, scheme: Scheme) -> DataFrame:
-    """(id, n, print, bits, keys) per document; ``print`` identifies the set, ``bits`` is a 64-bit sketch of it."""
+    """(id, n, print, bits0, bits1, keys) per document.
+
+    ``print`` identifies the set; the bits are one per hash function, for a quick
+    estimate of how alike two sets are.
+    """
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         one = np.uint64(1) << np.arange(64, dtype=np.uint64)
         for batch in batches:
             sets = [shingles(t, scheme.words) for t in batch["text"]]
             signatures = np.stack([signature(s, scheme.functions) for s in sets])
-            bits = ((signatures[:, :64].astype(np.uint64) >> np.uint64(7) & np.uint64(1)) * one).sum(axis=1, dtype=np.uint64)
+            odd = signatures[:, :SKETCH].astype(np.uint64) >> np.uint64(7) & np.uint64(1)
             yield pd.DataFrame({
                 "id": batch["id"], "n": [len(s) for s in sets],
                 "print": [blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "bits": bits.view(np.int64), "keys": list(chunk_keys(signatures, scheme))})
+                "bits0": (odd[:, :64] * one).sum(axis=1, dtype=np.uint64).view(np.int64),
+                "bits1": (odd[:, 64:] * one).sum(axis=1, dtype=np.uint64).view(np.int64),
+                "keys": list(chunk_keys(signatures, scheme))})
 
-    return docs.mapInPandas(per_batch, "id long, n long, print binary, bits long, keys array<long>")
+    return docs.mapInPandas(per_batch, "id long, n long, print binary, bits0 long, bits1 long, keys array<long>")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", scheme: Scheme = Scheme()) -> DataFrame:
@@ -129,16 +137,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     all_signed = stored(signed(texts, scheme), "signed")
     classes = all_signed.where("n > 0").groupBy("print").agg(F.min("id").alias("rep"))
     reps = all_signed.join(classes.select(F.col("rep").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    keyed = reps.select("id", "n", "bits", F.explode("keys").alias("key"))
+    keyed = reps.select("id", "n", "bits0", "bits1", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("pivot")).where("size > 1").drop("size")
     buckets = stored(keyed.join(shared, "key"), "buckets")
-    sketches = buckets.select("id", "n", "bits").distinct()
+    sketches = buckets.select("id", "n", "bits0", "bits1").distinct()
     sets = _sets(texts.join(sketches.select("id"), "id", "left_semi").dropDuplicates(["id"]), scheme)
     sets = stored(sets, "sets")
 
-    stars = buckets.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"), "n", "bits").distinct()
-    pivots = sketches.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
-    stars = stars.join(pivots, "a").where(_alike("n", "bits", "n_a", "bits_a", scheme)).select("a", "b")
+    # The smallest member around is the same for most of a large group; the one met in most buckets is the most alike.
+    met = buckets.where("id != pivot").groupBy("id", "pivot").agg(F.count("*").alias("times"))
+    chosen = met.groupBy("id").agg(F.array_distinct(F.array(F.min("pivot"), F.max_by("pivot", "times"))).alias("pivots"))
+    pivots = sketches.select(F.col("id").alias("a"), *[F.col(c).alias(f"{c}_b") for c in SKETCHED])
+    stars = (chosen.select("id", F.explode("pivots").alias("a")).join(sketches, "id").join(pivots, "a")
+             .where(_alike(scheme)).select("a", F.col("id").alias("b")))
     first = stored(_confirmed(stars, sets, scheme), "first-links")
     roots = stored(connected(first, f"{folder}/first"), "first-roots")
 
@@ -152,12 +163,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
                     (component == F.col("id")).alias("kept")))
 
 
-def _alike(n: str, bits: str, other_n: str, other_bits: str, scheme: Scheme):
+def _alike(scheme: Scheme) -> Column:
     """Bounds that no pair to be linked can break: set sizes, and (but for one pair in 100,000) sketch distance."""
-    expected = 64 * (1 - scheme.percent / 100) / 2
-    most = int(expected + 4.5 * (expected * (1 - expected / 64)) ** 0.5)
-    return F.expr(f"100 * least({n}, {other_n}) >= {scheme.percent} * greatest({n}, {other_n}) "
-                  f"AND bit_count({bits} ^ {other_bits}) <= {most}")
+    expected = SKETCH * (1 - scheme.percent / 100) / 2
+    most = int(expected + 4.5 * (expected * (1 - expected / SKETCH)) ** 0.5)
+    return F.expr(f"100 * least(n, n_b) >= {scheme.percent} * greatest(n, n_b) "
+                  f"AND bit_count(bits0 ^ bits0_b) + bit_count(bits1 ^ bits1_b) <= {most}")
 
 
 def _sets(texts: DataFrame, scheme: Scheme) -> DataFrame:
@@ -183,13 +194,13 @@ def _across(buckets: DataFrame, roots: DataFrame, scheme: Scheme) -> DataFrame:
     Members outside the bucket's largest component are paired with all others,
     so a bucket of one large component and a few strangers costs their product.
     """
-    placed = (buckets.select("key", "id", "n", "bits").join(roots.withColumnRenamed("node", "id"), "id", "left")
+    placed = (buckets.select("key", "id", *SKETCHED).join(roots.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("root", F.coalesce("root", "id")))
     parts = placed.groupBy("key", "root").count()
     mixed = (parts.groupBy("key").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("parts"))
              .where("parts > 1").select("key", "largest"))
     open_rows = placed.join(mixed, "key")
     strangers = open_rows.where("root != largest").select(
-        "key", F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"), F.col("root").alias("root_b"))
-    pairs = open_rows.join(strangers, "key").where(F.expr("root != root_b") & _alike("n", "bits", "n_b", "bits_b", scheme))
+        "key", *[F.col(c).alias(f"{c}_b") for c in ("id", "root", *SKETCHED)])
+    pairs = open_rows.join(strangers, "key").where(F.expr("root != root_b") & _alike(scheme))
     return pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
