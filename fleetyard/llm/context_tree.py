@@ -76,7 +76,7 @@ def _grams(batches: Iterator[pd.DataFrame], depth: int) -> Iterator[pd.DataFrame
             yield pd.DataFrame({"gram": grams.view(np.int64), "n": counts})
 
 
-def fit(docs: DataFrame, text: str = "text", depth: int = 5, nodes: int = 12_000) -> ContextTree:
+def fit(docs: DataFrame, text: str = "text", depth: int = 5, nodes: int = 8_000) -> ContextTree:
     """Count the whole corpus and weight the tree; without texts every byte is equally likely."""
     spark = docs.sparkSession
     ship_package(spark)

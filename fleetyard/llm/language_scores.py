@@ -33,7 +33,7 @@ def vocabulary(docs: DataFrame, text: str = "text") -> DataFrame:
             .groupBy("token").agg(F.sum("n").alias("n")))
 
 
-def scores(docs: DataFrame, train: DataFrame, id_column: str = "doc_id", text: str = "text", frequent: int = 100_000,
+def scores(docs: DataFrame, train: DataFrame, id_column: str = "doc_id", text: str = "text", frequent: int = 65_536,
            **tree_options) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs`` with an id.
 

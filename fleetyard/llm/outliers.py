@@ -23,6 +23,7 @@ STATS = ("x0", "x1", "x2", "x3")
 # Standard deviations are taken to be this large at least, so that a group of nearly equal texts rejects no small change.
 LEAST_SPREAD = (0.30, 0.05, 0.10, 0.10)
 POSITION_BITS = 24
+SLICES = 32
 
 
 def repeated_words(words: Column) -> Column:
@@ -131,7 +132,13 @@ def _with_distance(vectors: DataFrame, centres: DataFrame) -> DataFrame:
         for j in range(i + 1):
             part, k = part + F.get("whitening", k) * (F.col(STATS[j]) - F.col(f"m{j}")), k + 1
         total = total + F.pow(part, F.lit(2))
-    return vectors.join(centres, "cell", "left").withColumn("distance", total)
+    return _beside(vectors, centres).withColumn("distance", total)
+
+
+def _beside(vectors: DataFrame, per_cell: DataFrame) -> DataFrame:
+    """Left join on the cell, with the cell's row repeated per slice so that a large group is spread over many tasks."""
+    repeated = per_cell.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    return vectors.join(repeated, ["cell", "slice"], "left")
 
 
 def _centres(moments: DataFrame, inflation: float) -> DataFrame:
@@ -160,14 +167,15 @@ def verdicts(docs: DataFrame, share: float = 0.75, tail: float = 1e-6, steps: in
         {"base_failed": base_failed(), "own": F.to_json(F.array("lang", "source")), "shared": F.to_json(F.array("lang"))}), "counts")
     large = counts.where("NOT base_failed").groupBy("own").count().where(F.col("count") >= least_texts).select("own", F.lit(True).alias("large"))
     placed = counts.join(large, "own", "left").withColumn("cell", F.when(F.col("large"), F.col("own")).otherwise(F.col("shared")))
-    placed = stored(placed.drop("own", "shared", "large"), "placed")
-    fair = placed.where("NOT base_failed").select("cell", *STATS)
+    placed = placed.drop("own", "shared", "large").withColumn("slice", F.pmod(F.xxhash64("doc_id", "n_words"), F.lit(SLICES)).cast("int"))
+    placed = stored(placed, "placed")
+    fair = placed.where("NOT base_failed").select("cell", "slice", *STATS)
 
     # Start: medians, and spreads from the median absolute deviation.
     d = len(STATS)
     medians = fair.groupBy("cell").agg(*[F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(STATS)], F.count("*").alias("n"))
     medians = medians.where(F.col("n") >= least_texts).drop("n")
-    spreads = fair.join(medians, "cell").groupBy("cell").agg(
+    spreads = _beside(fair, medians).where("m0 IS NOT NULL").groupBy("cell").agg(
         *[F.first(f"m{i}").alias(f"m{i}") for i in range(d)],
         *[F.percentile_approx(F.abs(F.col(x) - F.col(f"m{i}")), 0.5).alias(f"s{i}") for i, x in enumerate(STATS)])
     start = spreads.select("cell", *[f"m{i}" for i in range(d)], *[
@@ -179,7 +187,7 @@ def verdicts(docs: DataFrame, share: float = 0.75, tail: float = 1e-6, steps: in
     for step in range(1, steps + 1):
         far = _with_distance(fair, centres)
         limits = far.groupBy("cell").agg(F.percentile_approx("distance", share).alias("limit"))
-        near = far.join(limits, "cell").where("distance <= limit")
+        near = _beside(far, limits).where("distance <= limit")
         means = [F.avg(x).alias(f"m{i}") for i, x in enumerate(STATS)]
         products = [F.covar_pop(STATS[i], STATS[j]).alias(f"c{i}{j}") for i in range(d) for j in range(i + 1)]
         centres = stored(_centres(near.groupBy("cell").agg(*means, *products), inflation), f"centres-{step}")
