@@ -23,24 +23,24 @@ LICENSES = {
     "apache-2.0": ("apache", "apache (?:software )?license (?:version )?2(?: 0)?"),
     "apache-1.1": ("apache", "apache (?:software )?license (?:version )?1 1"),
     "apache": ("apache", "apache(?: software)?"),
-    "agpl-3.0": ("affero", "(?:gnu )?affero general public license (?:version |v )?3(?: 0)?"),
+    "agpl-3.0": ("affero", "(?:gnu )?affero general public license (?:version |v ?)?3(?: 0)?"),
     "agpl": ("affero", "(?:gnu )?affero general public license"),
-    "lgpl-2.1": ("lesser", "(?:gnu )?lesser general public license (?:version |v )?2 1"),
-    "lgpl-3.0": ("lesser", "(?:gnu )?lesser general public license (?:version |v )?3(?: 0)?"),
+    "lgpl-2.1": ("lesser", "(?:gnu )?lesser general public license (?:version |v ?)?2 1"),
+    "lgpl-3.0": ("lesser", "(?:gnu )?lesser general public license (?:version |v ?)?3(?: 0)?"),
     "lgpl": ("lesser", "(?:gnu )?lesser general public license"),
-    "gpl-2.0": ("general", "(?:gnu )?general public license (?:version |v )?2(?: 0)?"),
-    "gpl-3.0": ("general", "(?:gnu )?general public license (?:version |v )?3(?: 0)?"),
+    "gpl-2.0": ("general", "(?:gnu )?general public license (?:version |v ?)?2(?: 0)?"),
+    "gpl-3.0": ("general", "(?:gnu )?general public license (?:version |v ?)?3(?: 0)?"),
     "gpl": ("general", "(?:gnu )?general public license"),
     "bsd-2-clause": ("bsd", "(?:2 clause|simplified) bsd"),
     "bsd-3-clause": ("bsd", "(?:3 clause|new|modified|revised) bsd"),
     "bsd": ("bsd", "bsd"),
     "mit": ("mit", "mit"),
     "isc": ("isc", "isc"),
-    "mpl-2.0": ("mozilla", "mozilla public license (?:version |v )?2(?: 0)?"),
-    "mpl-1.1": ("mozilla", "mozilla public license (?:version |v )?1 1"),
+    "mpl-2.0": ("mozilla", "mozilla public license (?:version |v ?)?2(?: 0)?"),
+    "mpl-1.1": ("mozilla", "mozilla public license (?:version |v ?)?1 1"),
     "mpl": ("mozilla", "mozilla public license"),
-    "epl-2.0": ("eclipse", "eclipse public license (?:version |v )?2(?: 0)?"),
-    "epl-1.0": ("eclipse", "eclipse public license (?:version |v )?1(?: 0)?"),
+    "epl-2.0": ("eclipse", "eclipse public license (?:version |v ?)?2(?: 0)?"),
+    "epl-1.0": ("eclipse", "eclipse public license (?:version |v ?)?1(?: 0)?"),
     "epl": ("eclipse", "eclipse public license"),
     "eupl": ("european", "european union public licence"),
     "artistic": ("artistic", "artistic license(?: 2(?: 0)?)?"),
