@@ -11,12 +11,13 @@ equality alone. Pairs found that way are confirmed on the full sets.
 Work per bucket stays in proportion to its size: exact copies are collapsed
 first, each document is compared with at most two of the smallest members of its
 buckets, and only members that still belong to different components are then
-compared with each other, so a group of many copies never becomes all its pairs.
+compared with each other, components first by their nearest pair, so a group of
+many copies never becomes all its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import combinations
@@ -151,10 +152,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     stars = (chosen.select("id", F.explode("pivots").alias("a")).join(sketches, "id").join(pivots, "a")
              .where(_alike(scheme)).select("a", F.col("id").alias("b")))
     first = stored(_confirmed(stars, sets, scheme), "first-links")
-    roots = stored(connected(first, f"{folder}/first"), "first-roots")
+    links, roots = first, stored(connected(first, f"{folder}/first"), "first-roots")
+    for turn, pick in enumerate((F.min, F.max)):
+        more = stored(_confirmed(_closest(buckets, roots, pick, scheme), sets, scheme), f"closest-links-{turn}")
+        links = links.union(more)
+        roots = stored(connected(links, f"{folder}/closest-{turn}"), f"closest-roots-{turn}")
 
-    rest = stored(_confirmed(_across(buckets, roots, scheme), sets, scheme), "more-links")
-    links = first.union(rest)
+    links = links.union(stored(_confirmed(_across(buckets, roots, scheme), sets, scheme), "last-links"))
     final = connected(links, f"{folder}/final")
     member = all_signed.select("id", "n", "print").dropDuplicates(["id"]).join(classes, "print", "left")
     component = F.when(F.col("n") > 0, F.coalesce("root", "rep")).otherwise(F.col("id"))
@@ -167,8 +171,11 @@ def _alike(scheme: Scheme) -> Column:
     """Bounds that no pair to be linked can break: set sizes, and (but for one pair in 100,000) sketch distance."""
     expected = SKETCH * (1 - scheme.percent / 100) / 2
     most = int(expected + 4.5 * (expected * (1 - expected / SKETCH)) ** 0.5)
-    return F.expr(f"100 * least(n, n_b) >= {scheme.percent} * greatest(n, n_b) "
-                  f"AND bit_count(bits0 ^ bits0_b) + bit_count(bits1 ^ bits1_b) <= {most}")
+    return F.expr(f"100 * least(n, n_b) >= {scheme.percent} * greatest(n, n_b)") & (_distance() <= most)
+
+
+def _distance() -> Column:
+    return F.expr("bit_count(bits0 ^ bits0_b) + bit_count(bits1 ^ bits1_b)")
 
 
 def _sets(texts: DataFrame, scheme: Scheme) -> DataFrame:
@@ -188,14 +195,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
             .where(F.expr(f"100 * common >= {scheme.percent} * (size(x) + size(y) - common)")).select("a", "b"))
 
 
+def _placed(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    return (buckets.select("key", "id", *SKETCHED).join(roots.withColumnRenamed("node", "id"), "id", "left")
+            .withColumn("root", F.coalesce("root", "id")))
+
+
+def _closest(buckets: DataFrame, roots: DataFrame, pick: Callable[[Column], Column], scheme: Scheme) -> DataFrame:
+    """For two components that meet in buckets, the pair of a bucket's picked member and another with the nearest sketches.
+
+    One link is enough to join two components, so a large group that the first
+    links left in several parts is joined without pairing all of their members.
+    """
+    placed = _placed(buckets, roots)
+    picked = placed.groupBy("key").agg(pick(F.struct("id", "root", *SKETCHED)).alias("p")).select(
+        "key", *[F.col(f"p.{c}").alias(f"{c}_b") for c in ("id", "root", *SKETCHED)])
+    apart = placed.join(picked, "key").where(F.expr("root != root_b") & _alike(scheme))
+    nearest = apart.groupBy("root", "root_b").agg(F.min(F.struct(_distance().alias("distance"), "id", "id_b")).alias("pair"))
+    return nearest.select(F.least("pair.id", "pair.id_b").alias("a"), F.greatest("pair.id", "pair.id_b").alias("b")).distinct()
+
+
 def _across(buckets: DataFrame, roots: DataFrame, scheme: Scheme) -> DataFrame:
     """Pairs of one bucket that still lie in different components.
 
     Members outside the bucket's largest component are paired with all others,
     so a bucket of one large component and a few strangers costs their product.
     """
-    placed = (buckets.select("key", "id", *SKETCHED).join(roots.withColumnRenamed("node", "id"), "id", "left")
-              .withColumn("root", F.coalesce("root", "id")))
+    placed = _placed(buckets, roots)
     parts = placed.groupBy("key", "root").count()
     mixed = (parts.groupBy("key").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("parts"))
              .where("parts > 1").select("key", "largest"))
