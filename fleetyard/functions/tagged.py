@@ -95,7 +95,8 @@ def plain_value(value):
     if tag == "SS" or tag == "BS":
         return sorted(v)
     if tag == "NS":
-        return sorted((_number(x) for x in v), key=Decimal)
+        numbers = [_number(x) for x in v]  # unreadable ones become null, at the end
+        return sorted((n for n in numbers if n is not None), key=Decimal) + [None] * numbers.count(None)
     return None
 
 

@@ -90,6 +90,12 @@ def is_object(payload: Column, parsed: Column) -> Column:
             .otherwise(F.json_object_keys(payload).isNotNull()))
 
 
+def is_text(payload: Column, field: str) -> Column:
+    """True when the field of the payload's object is a JSON string, not a number that would parse as one."""
+    value = F.try_variant_get(F.try_parse_json(payload), f"$.{field}", "variant")
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+
 def event_time(text: Column) -> Column:
     """An ISO-8601 time with zone as a UTC instant; NULL when not of that form."""
     return F.when(text.rlike(ISO_WITH_ZONE), F.try_to_timestamp(text))

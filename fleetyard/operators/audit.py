@@ -32,9 +32,8 @@ def run_summary(counts: DataFrame, pad_minutes: float = 5.0) -> DataFrame:
         F.sort_array(F.collect_list("record")).alias("records"),
         F.max(F.when(minutes != "", minutes.cast("double"))).alias("longest_minutes"))
     total = F.col("longest_minutes") + F.lit(pad_minutes)
-    whole = F.floor(total).cast("long")
-    seconds = F.bround((total - whole) * 60, 0).cast("long")
-    hms = F.format_string("%02d:%02d:%02d", (whole / 60).cast("long"), whole % 60, seconds)
+    seconds = F.bround(total * 60, 0).cast("long")
+    hms = F.format_string("%02d:%02d:%02d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60)
     return per_run.select("run_id", "records", "longest_minutes",
                           F.when(F.col("longest_minutes").isNotNull(), hms).alias("padded_time"))
 

@@ -224,7 +224,8 @@ def diagnostic_codes(messages: DataFrame) -> DataFrame:
     rows = tm.with_parsed(messages.filter(F.col("topic") == tm.DIAGNOSTICS_TOPIC).dropDuplicates(["msg_id"]),
                           "payload", tm.DIAGNOSTIC_SCHEMA, "__j")
     j = F.col("__j")
-    ok = tm.is_object(F.col("payload"), j) & j["VIN"].isNotNull() & j["dtc"].isNotNull()
+    ok = (tm.is_object(F.col("payload"), j) & j["VIN"].isNotNull() & j["dtc"].isNotNull()
+          & tm.is_text(F.col("payload"), "VIN"))
     codes = (rows.filter(ok)
              .select("msg_id", j["VIN"].alias("VIN"), F.try_to_timestamp(j["timestamp"]).alias("ts"),
                      F.explode(F.array_distinct(j["dtc"])).alias("code"))
@@ -238,7 +239,7 @@ def alerts(messages: DataFrame) -> DataFrame:
     """Alert messages with a text event id, parsed (one row per message row)."""
     rows = tm.with_parsed(messages.filter(F.col("topic") == tm.ALERTS_TOPIC), "payload", tm.ALERT_SCHEMA, "__j")
     j = F.col("__j")
-    return (rows.filter(tm.is_object(F.col("payload"), j) & j["event_id"].isNotNull())
+    return (rows.filter(tm.is_object(F.col("payload"), j) & j["event_id"].isNotNull() & tm.is_text(F.col("payload"), "event_id"))
             .select(j["event_id"].alias("event_id"), j["VIN"].alias("VIN"), j["type"].alias("type"),
                     j["score"].try_cast("double").alias("score"),
                     F.try_to_timestamp(j["timestamp"]).alias("timestamp"), "msg_id", "received_at"))

@@ -32,30 +32,28 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _days(df: DataFrame | None, column: str) -> set:
-    """Partition values of ``column`` present in a partitioned dataset, from its file listing."""
-    if df is None:
-        return set()
-    found = set()
-    for path in df.inputFiles():
-        for part in path.split("/"):
-            if part.startswith(f"{column}="):
-                found.add(part.split("=", 1)[1])
-    return found
-
-
 def repair_ledger(spark: SparkSession, raw_path: str, ledger_path: str) -> None:
-    """Add to the ledger the fingerprints of landed days it lacks.
+    """Add to the ledger the fingerprints of landed runs it lacks.
 
     A run that stopped after its data write but before its ledger write would
-    otherwise land the same rows again.
+    otherwise land the same rows again, also when another run landed rows on
+    the same day.
     """
-    raw = read_or_none(spark, raw_path)
-    missing = _days(raw, "load_date") - _days(read_or_none(spark, ledger_path), "load_date")
-    if missing:
-        (raw.filter(F.col("load_date").cast("string").isin(sorted(missing))).select("row_hash", "load_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_date").parquet(ledger_path))
+    raw, ledger = read_or_none(spark, raw_path), read_or_none(spark, ledger_path)
+    if raw is None:
+        return
+    landed = raw.select("load_date", "ingested_at").distinct()
+    if ledger is not None:
+        landed = landed.join(ledger.select("load_date", "ingested_at").distinct(), ["load_date", "ingested_at"], "left_anti")
+    days = [r["load_date"] for r in landed.select("load_date").distinct().collect()]
+    if days:
+        _write_ledger(raw.filter(F.col("load_date").isin(days)), ledger_path)
+
+
+def _write_ledger(landed: DataFrame, ledger_path: str) -> None:
+    """Replace the ledger of the days that ``landed`` holds in full."""
+    (landed.select("row_hash", "ingested_at", "load_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(ledger_path))
 
 
 def ingest_by_hash(spark: SparkSession, extract: DataFrame, raw_path: str, ledger_path: str,
@@ -77,9 +75,7 @@ def ingest_by_hash(spark: SparkSession, extract: DataFrame, raw_path: str, ledge
     write_daily(landed, raw_path, mode="append")
     day_rows = spark.read.parquet(raw_path).filter(F.col("load_date") == F.lit(load_date).cast("date"))
     rows = day_rows.filter(F.col("ingested_at") == F.lit(run_ts).cast("timestamp")).count()
-    (day_rows.select("row_hash", "load_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_date").parquet(ledger_path))
+    _write_ledger(day_rows, ledger_path)
     return rows
 
 
@@ -96,27 +92,32 @@ def ingest_since_sync(spark: SparkSession, extract: DataFrame, target_path: str,
                       database: str, table: str, batch: str, modified_column: str = "modified_at") -> int:
     """Land rows modified after the table's sync mark as batch ``batch``; advance the mark.
 
-    The batch folder is replaced as a whole, so repeating a run rewrites the
-    same batch. The control table is written as a new version after the data,
-    keeping every other table's entry; a run landing no timestamped row
-    leaves the mark as it was.
+    The control table keeps the mark each batch started from. Repeating a batch
+    starts from that same mark and replaces the batch, so it loses no row it had
+    and takes in those that the extract has gained. The control table is written
+    as a new version after the data, keeping every other table's entry; a run
+    landing no timestamped row leaves the mark as it was.
     """
     control = read_control(spark, control_path)
-    since = None
+    mark = since = None
     if control is not None:
-        row = (control.filter((F.col("database_name") == database) & (F.col("table_name") == table))
-               .select("last_sync_timestamp").first())
-        since = row[0] if row else None
-    rows = ingest.changed_since(extract, modified_column, since)
-    (rows.withColumn("batch", F.lit(batch))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        mine = (F.col("database_name") == database) & (F.col("table_name") == table)
+        row = control.filter(mine).select("last_sync_timestamp").first()
+        mark = since = row[0] if row else None
+        earlier = (spark.read.parquet(control_path).filter(mine & (F.col("batch_name") == batch))
+                   .orderBy("version").select("started_from").first())
+        since = earlier[0] if earlier else since
+    rows = ingest.changed_since(extract, modified_column, since).withColumn("batch", F.lit(batch))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(target_path))
-    written = spark.read.parquet(target_path).filter(F.col("batch").cast("string") == batch)
+    # The given schema keeps the batch name a text; a name like 001 would be read as a number.
+    written = spark.read.schema(rows.schema).parquet(target_path).filter(F.col("batch") == batch)
     stats = written.agg(F.count(F.lit(1)).alias("rows"), F.max(modified_column).alias("mark")).first()
-    landed, mark = stats["rows"], stats["mark"]
-    if mark is not None:
-        entry = spark.createDataFrame([(database, table, mark)],
-                                      "database_name string, table_name string, last_sync_timestamp timestamp")
+    landed, newest = stats["rows"], stats["mark"]
+    if newest is not None:
+        entry = spark.createDataFrame([(database, table, max(newest, mark or newest), batch, since)],
+                                      "database_name string, table_name string, last_sync_timestamp timestamp, "
+                                      "batch_name string, started_from timestamp")
         if control is None:
             merged = entry
         else:

@@ -56,13 +56,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is a shared file system path that survives the loss of
-    any executor. Only where the setting is absent (a laptop or a test run) a
-    private folder is created and registered as the session's checkpoint dir.
+    any executor. Where the setting is absent, a local session gets a private
+    folder, registered as its checkpoint dir; on a cluster that is an error, as
+    executors would each write to a disk of their own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="fleetyard-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)

@@ -76,3 +76,44 @@ def test_run_counts_equal_day_by_day_runs(spark, sf0001, scratch):
     _, counts = acc.run_hash_ingestion(spark, sf0001, out=scratch)
     got = {r["load_date"]: r["rows_landed"] for r in acc.account_run_counts(spark, sf0001).collect()}
     assert got == dict(counts)
+
+
+def _extract(spark, *rows):
+    """A made-up extract of (id, minute of last change)."""
+    import datetime as dt
+    return spark.createDataFrame([(i, dt.datetime(2026, 3, 2, 6, minute)) for i, minute in rows], "id long, modified_at timestamp")
+
+
+def test_repeated_sync_batch_keeps_and_gains_rows(spark, scratch):
+    from fleetyard.plans import ingest as runs
+
+    def run(batch, *rows):
+        return runs.ingest_since_sync(spark, _extract(spark, *rows), f"{scratch}/landed", f"{scratch}/control", "db", "t", batch)
+
+    assert run("001", (1, 1), (2, 2)) == 2
+    assert run("001", (1, 1), (2, 2), (3, 3)) == 3
+    assert run("002", (1, 1), (2, 2), (3, 3), (4, 4)) == 1
+    assert run("001", (1, 1), (2, 2), (3, 3)) == 3
+    assert run("003", (4, 4), (5, 5)) == 1
+    assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/landed").collect()) == [1, 2, 3, 4, 5]
+
+
+def test_second_extract_of_a_day_stopped_before_its_ledger_write(spark, scratch, monkeypatch):
+    import datetime as dt
+    import pytest
+    from fleetyard.plans import ingest as runs
+
+    day = dt.date(2026, 3, 2)
+
+    def run(hour, *rows):
+        return runs.ingest_by_hash(spark, _extract(spark, *rows), f"{scratch}/raw", f"{scratch}/ledger", day, dt.datetime(2026, 3, 2, hour))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    assert run(6, (1, 1)) == 1
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(runs, "_write_ledger", stop)
+        run(7, (1, 1), (2, 2))
+    assert run(8, (1, 1), (2, 2), (3, 3)) == 1
+    assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/raw").collect()) == [1, 2, 3]
