@@ -114,26 +114,26 @@ def account_invalid_phones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleanse_table(spark: SparkSession, df: DataFrame, rules: cleansing.TableRules, day_column: str,
-                  schema_name: str, table_name: str, out: str) -> dict:
+                  schema_name: str, table_name: str, out: str, whole: bool = True) -> dict:
     """Cleanse one raw table into ``out``: clean rows, quarantine and metrics.
 
-    Rows are tagged once and kept on executor disk; the clean write and the
-    quarantine write both read the tagged rows. Counts come from the written
-    files afterwards (Parquet answers a count from its footers).
+    Rows are tagged once and kept on executor disk; both writes and the counts
+    read the tagged rows, so the metrics are those of this run. ``df`` is the whole
+    raw table and replaces all earlier results: a corrected row leaves the
+    quarantine, and a key's clean row moves with its newest copy. For a table
+    given in parts, ``whole=False`` replaces only the days that get rows.
     """
     tagged = cleansing.tag_rows(df, rules, day_column).persist(StorageLevel.DISK_ONLY)
     try:
         clean = tagged.filter(F.col("reason").isNull()).drop("reason", "row_hash")
-        write_daily(clean, f"{out}/clean", partition_column=day_column, mode="overwrite")
+        write_daily(clean, f"{out}/clean", partition_column=day_column, mode="overwrite", whole=whole)
         quarantine = (tagged.filter(F.col("reason").isNotNull()).drop("row_hash")
                       .withColumnRenamed(day_column, "load_date"))
-        write_quarantine(quarantine, f"{out}/quarantine")
+        write_quarantine(quarantine, f"{out}/quarantine", whole=whole)
+        by_reason = {r["reason"]: r["count"] for r in tagged.groupBy("reason").count().collect()}
     finally:
         tagged.unpersist()
-    counts = {"clean": spark.read.parquet(f"{out}/clean").count()}
-    stored = runs.read_or_none(spark, f"{out}/quarantine")
-    by_reason = {} if stored is None else {
-        r["reason"]: r["n"] for r in stored.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {"clean": by_reason.get(None, 0)}
     counts.update({r: by_reason.get(r, 0) for r in cleansing.REASONS})
     metrics = spark.createDataFrame(
         [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), schema_name, table_name, "lake",

@@ -117,3 +117,22 @@ def test_second_extract_of_a_day_stopped_before_its_ledger_write(spark, scratch,
         run(7, (1, 1), (2, 2))
     assert run(8, (1, 1), (2, 2), (3, 3)) == 1
     assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/raw").collect()) == [1, 2, 3]
+
+
+def test_cleansing_a_grown_table_again(spark, sf0001, scratch):
+    """Each run leaves what a first run over the same table would, also when days come and go."""
+    def stored(out):
+        clean, aside = (spark.read.parquet(f"{out}/{part}") for part in ("clean", "quarantine"))
+        keys = clean.filter("account_id IS NOT NULL")
+        assert keys.count() == keys.select("account_id").distinct().count()
+        return (sorted(map(str, clean.select("snapshot_date", "account_id", "status").collect())),
+                sorted(map(str, aside.select("load_date", "account_id", "reason").collect())))
+
+    df = acc.accounts(spark, sf0001)
+    days = sorted(r[0] for r in df.select("snapshot_date").distinct().collect())
+    for run, upto in enumerate((days[:1], days[:3], days[1:2])):
+        root = f"{scratch}/run-{run}"
+        df.filter(df.snapshot_date.isin(upto)).write.parquet(f"{root}/account_snapshots.parquet")
+        acc.run_cleanse_accounts(spark, root, out=f"{scratch}/out")
+        acc.run_cleanse_accounts(spark, root, out=f"{scratch}/fresh-{run}")
+        assert stored(f"{scratch}/out") == stored(f"{scratch}/fresh-{run}")
