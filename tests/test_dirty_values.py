@@ -1,9 +1,13 @@
 """Values of an unexpected kind don't stop a job or pass for something else. All values are made up."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from fleetyard.functions import tagged
 from fleetyard.operators import audit, telemetry
+from fleetyard.sources import files
 
 
 def test_unreadable_number_in_a_set_becomes_null():
@@ -21,3 +25,25 @@ def test_numeric_event_id_is_no_alert(spark):
 def test_padded_time_carries_full_minutes(spark):
     counts = spark.createDataFrame([("r", '{"%s": "1.995 min"}' % audit.DURATION_FIELD)], "run_id string, record string")
     assert audit.run_summary(counts, pad_minutes=5.0).first()["padded_time"] == "00:07:00"
+
+
+def write(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w") as f:
+        f.write(text)
+    return folder
+
+
+def test_csv_files_with_swapped_headers_are_an_error(spark, scratch):
+    folder = write(f"{scratch}/csv", "1.csv", "a,b\n1,2\n")
+    assert files.scan_csv(spark, folder).collect() == [(1, 2)]
+    write(folder, "2.csv", "b,a\n2,1\n")
+    with pytest.raises(Exception, match="header"):
+        files.scan_csv(spark, folder).collect()
+
+
+def test_json_document_over_several_lines(spark, scratch):
+    folder = write(f"{scratch}/json", "1.json", '{"items": [\n {"a": 1},\n {"a": 2}\n]}')
+    assert [r["a"] for r in files.scan_json(spark, folder, "items", multi_line=True).collect()] == [1, 2]
+    with pytest.raises(Exception):
+        files.scan_json(spark, folder, "items").collect()
