@@ -8,7 +8,6 @@ after a stop leaves the same output as the first attempt.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +21,15 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None
     """Stream the table ``name`` under ``root``: ``root/name.parquet`` as a folder or a single file."""
     use_utc(spark)
     path = f"{root.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path) or "://" in path:
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    # Spark names the file it read, on any file system; a table without rows has nothing to tell apart.
+    first = table.select("_metadata.file_path").first()
+    if first and first[0].endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,

@@ -178,3 +178,14 @@ def test_jitter_stream_in_event_order_equals_batch(spark, request, which, scratc
         _place(f, live)
     jitter.run(spark, f"{scratch}/live", out, max_files=1)
     assert rows_of_spark(jitter.kept(spark, out)) == rows_of_spark(tp.position_jitter_filter(spark, root))
+
+
+def test_tables_stream_from_file_urls_as_file_and_as_folder(spark, sf0001, scratch):
+    from fleetyard.streaming.runner import read_stream, run_batches
+
+    table = spark.read.parquet(f"{sf0001}/job_changes.parquet")
+    table.repartition(3).write.parquet(f"{scratch}/lake/job_changes.parquet")
+    for i, root in enumerate((sf0001, f"file:{sf0001}", f"{scratch}/lake", f"file:{scratch}/lake")):
+        rows = []
+        run_batches(read_stream(spark, root, "job_changes"), lambda batch, _: rows.append(batch.count()), f"{scratch}/checkpoint-{i}")
+        assert sum(rows) == table.count()
