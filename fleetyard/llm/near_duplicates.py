@@ -32,6 +32,7 @@ from fleetyard.session import run_dir, ship_package
 
 SKETCH = 128
 SKETCHED = ("n", "bits0", "bits1")
+MAP_LONGS = 16  # comparing longer maps makes a method too big for the JVM to compile
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -158,7 +159,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
         links = links.union(more)
         roots = stored(connected(links, f"{folder}/closest-{turn}"), f"closest-roots-{turn}")
 
-    links = links.union(stored(_confirmed(_across(buckets, roots, scheme), sets, scheme), "last-links"))
+    links = links.union(stored(_confirmed(_across(buckets, roots, sets, scheme), sets, scheme), "last-links"))
     final = connected(links, f"{folder}/final")
     member = all_signed.select("id", "n", "print").dropDuplicates(["id"]).join(classes, "print", "left")
     component = F.when(F.col("n") > 0, F.coalesce("root", "rep")).otherwise(F.col("id"))
@@ -179,11 +180,19 @@ def _distance() -> Column:
 
 
 def _sets(texts: DataFrame, scheme: Scheme) -> DataFrame:
+    """(id, members, map) per document; the map has a bit set for each place that a member hashes to."""
+
+    def bitmap(members: np.ndarray) -> np.ndarray:
+        places = np.zeros(MAP_LONGS * 64, np.uint8)
+        places[members >> np.uint64(20) & np.uint64(MAP_LONGS * 64 - 1)] = 1
+        return np.packbits(places).view(np.int64)
+
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "members": [shingles(t, scheme.words).view(np.int64) for t in batch["text"]]})
+            sets = [shingles(t, scheme.words) for t in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"], "members": [s.view(np.int64) for s in sets], "map": [bitmap(s) for s in sets]})
 
-    return texts.mapInPandas(per_batch, "id long, members array<long>")
+    return texts.mapInPandas(per_batch, "id long, members array<long>, map array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
@@ -214,18 +223,28 @@ def _closest(buckets: DataFrame, roots: DataFrame, pick: Callable[[Column], Colu
     return nearest.select(F.least("pair.id", "pair.id_b").alias("a"), F.greatest("pair.id", "pair.id_b").alias("b")).distinct()
 
 
-def _across(buckets: DataFrame, roots: DataFrame, scheme: Scheme) -> DataFrame:
-    """Pairs of one bucket that still lie in different components.
+def _across(buckets: DataFrame, roots: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
+    """Pairs of one bucket that still lie in different components and may be similar enough.
 
-    Members outside the bucket's largest component are paired with all others,
+    Members outside the bucket's largest component are compared with all others,
     so a bucket of one large component and a few strangers costs their product.
+    A pair leaves the join only from the first bucket it shares, and only if the
+    maps of both sets allow enough common members: places set in one map alone
+    are members that the other set lacks, so no link is lost.
     """
     placed = _placed(buckets, roots)
     parts = placed.groupBy("key", "root").count()
     mixed = (parts.groupBy("key").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("parts"))
              .where("parts > 1").select("key", "largest"))
     open_rows = placed.join(mixed, "key")
-    strangers = open_rows.where("root != largest").select(
-        "key", *[F.col(c).alias(f"{c}_b") for c in ("id", "root", *SKETCHED)])
-    pairs = open_rows.join(strangers, "key").where(F.expr("root != root_b") & _alike(scheme))
-    return pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
+    filled = F.expr(" + ".join(f"bit_count(map[{i}])" for i in range(MAP_LONGS)))
+    details = (open_rows.groupBy("id").agg(F.collect_list("key").alias("keys"))
+               .join(sets.select("id", "map", (F.size("members") - filled).alias("hidden")), "id"))
+    members = open_rows.join(details, "id")
+    strangers = members.where("root != largest").select(
+        "key", *[F.col(c).alias(f"{c}_b") for c in ("id", "root", *SKETCHED, "keys", "map", "hidden")])
+    shared = " + ".join(f"bit_count(map[{i}] & map_b[{i}])" for i in range(MAP_LONGS))
+    enough = F.expr(f"{100 + scheme.percent} * ({shared} + least(hidden, hidden_b)) >= {scheme.percent} * (n + n_b)")
+    once = F.expr("(root = largest OR id < id_b) AND array_min(array_intersect(keys, keys_b)) = key")
+    pairs = members.join(strangers, "key").where(F.expr("root != root_b") & _alike(scheme) & enough & once)
+    return pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
