@@ -1,16 +1,16 @@
-"""Streaming jitter filter: per vehicle, the last kept point.
-
-Each micro-batch walks a vehicle's new readings in event-time order (one per
-timestamp, the first received) against the last kept point held in state,
-keeping a reading when it moved at least the two accuracies from that point.
-A reading not later than the last one the vehicle already walked cannot be
-placed in the sequence any more and is counted as dropped. Readings that
-arrive in event-time order therefore give exactly the batch result.
+"""Streaming jitter filter: per vehicle, the last settled point and the readings after it.
+
+A vehicle's readings stay in state until they are older than its newest reading
+by the allowed delay. New readings are placed among them by event time and the
+walk is repeated from there, so readings that arrive out of order, but within
+the delay, give the batch result. One that is older than a reading already let
+go can't be placed any more and is written to ``dropped``. Of several verdicts on one reading the newest counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,70 +21,69 @@ from fleetyard.operators import telemetry as tel
 from fleetyard.session import ship_package
 from fleetyard.streaming.runner import read_stream, run_batches, write_batch
 
+DELAY = "1 day"
+POINT = ["latitude", "longitude", "accuracy"]
 OUTPUT_SCHEMA = ("VIN string, timestamp timestamp, latitude decimal(18,8), longitude decimal(18,8), "
-                 "accuracy decimal(18,8), distance_m double, dropped boolean")
-STATE_SCHEMA = "last_ts long, lat double, lon double, acc double, walked_ts long, dropped long"
-
-
-def walk(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        return
-    if state.exists:
-        last_ts, lat0, lon0, acc0, walked, dropped = state.get
-        last = None if last_ts is None else (lat0, lon0, acc0)
-    else:
-        last, walked, dropped = None, None, 0
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["timestamp", "received_at", "msg_id"], kind="stable")
-    rows = rows.drop_duplicates(subset=["timestamp"], keep="first")
-    out = []
-    last_kept_ts = None if not state.exists else state.get[0]
-    for r in rows.itertuples(index=False):
-        ts = int(pd.Timestamp(r.timestamp).value // 1000)
-        if walked is not None and ts <= walked:
-            dropped += 1
-            out.append((key[0], r.timestamp, r.latitude, r.longitude, r.accuracy, None, True))
-            continue
-        walked = ts
-        lat, lon, acc = float(r.latitude), float(r.longitude), float(r.accuracy)
-        if last is None:
-            last, last_kept_ts = (lat, lon, acc), ts
-            out.append((key[0], r.timestamp, r.latitude, r.longitude, r.accuracy, None, False))
-            continue
-        d = tel._haversine_m(last[0], last[1], lat, lon)
-        if d >= last[2] + acc:
-            last, last_kept_ts = (lat, lon, acc), ts
-            out.append((key[0], r.timestamp, r.latitude, r.longitude, r.accuracy, d, False))
-    state.update((last_kept_ts, *(last or (None, None, None)), walked, dropped))
-    yield pd.DataFrame(out, columns=["VIN", "timestamp", "latitude", "longitude", "accuracy", "distance_m",
-                                     "dropped"])
-
-
-def kept_points(messages: DataFrame) -> DataFrame:
-    """Kept readings of a message stream (and dropped ones, flagged), with their distance."""
+                 "accuracy decimal(18,8), distance_m double, verdict string")
+
+
+def walker(delay: pd.Timedelta) -> Callable:
+    def walk(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # settled: the last kept point before the held readings; closed: time of the newest reading let go.
+        settled, closed, held = pickle.loads(state.get[0]) if state.exists else (None, None, {})
+        out, since = [], None
+        for batch in batches:
+            for r in batch.itertuples(index=False):
+                if closed is not None and r.timestamp <= closed:
+                    out.append((key[0], r.timestamp, r.latitude, r.longitude, r.accuracy, None, "dropped"))
+                    continue
+                received = (pd.isna(r.received_at), r.received_at, str(r.msg_id))
+                if r.timestamp not in held or received < held[r.timestamp][0]:
+                    held[r.timestamp] = (received, (r.latitude, r.longitude, r.accuracy))
+                    since = r.timestamp if since is None else min(since, r.timestamp)
+        last, limit = settled, max(held) - delay if held else None
+        for at in sorted(held):
+            point = held[at][1]
+            lat, lon, accuracy = map(float, point)
+            distance = None if last is None else tel._haversine_m(last[0], last[1], lat, lon)
+            kept = last is None or distance >= last[2] + accuracy
+            if kept:
+                last = (lat, lon, accuracy)
+            if since is not None and at >= since:
+                out.append((key[0], at, *point, distance, "kept" if kept else "jitter"))
+            if at <= limit:
+                settled, closed = last, at
+                del held[at]
+        state.update((pickle.dumps((settled, closed, held)),))
+        yield pd.DataFrame(out, columns=["VIN", "timestamp", *POINT, "distance_m", "verdict"])
+    return walk
+
+
+def verdicts(messages: DataFrame, delay: str = DELAY) -> DataFrame:
+    """Readings of a message stream with their verdict: kept, jitter or dropped."""
     ship_package(messages.sparkSession)
-    readings = tel.valid_readings(messages).select(
-        "VIN", "timestamp", "latitude", "longitude", "accuracy", "received_at", "msg_id")
+    readings = tel.valid_readings(messages).select("VIN", "timestamp", *POINT, "received_at", "msg_id")
     return readings.groupBy("VIN").applyInPandasWithState(
-        walk, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        walker(pd.Timedelta(delay)), OUTPUT_SCHEMA, "held binary", "append", GroupStateTimeout.NoTimeout)
 
 
 def handler(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(batch.filter(~F.col("dropped")).drop("dropped"), f"{out}/kept", batch_id)
-            write_batch(batch.filter("dropped").select("VIN", "timestamp"), f"{out}/dropped", batch_id)
+            write_batch(batch.where("verdict != 'dropped'"), f"{out}/verdicts", batch_id)
+            write_batch(batch.where("verdict = 'dropped'").select("VIN", "timestamp"), f"{out}/dropped", batch_id)
         finally:
             batch.unpersist()
     return handle
 
 
-def run(spark: SparkSession, root: str, out: str, max_files: int | None = None):
+def run(spark: SparkSession, root: str, out: str, max_files: int | None = None, delay: str = DELAY):
     stream = read_stream(spark, root, "telemetry_messages", max_files)
-    return run_batches(kept_points(stream), handler(out), f"{out}/_checkpoint")
+    return run_batches(verdicts(stream, delay), handler(out), f"{out}/_checkpoint")
 
 
 def kept(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/kept").select(
-        "VIN", "timestamp", "latitude", "longitude", "accuracy", "distance_m")
+    newest = spark.read.parquet(f"{out}/verdicts").groupBy("VIN", "timestamp").agg(
+        F.max_by(F.struct(*POINT, "distance_m", "verdict"), "batch_id").alias("r"))
+    return newest.where("r.verdict = 'kept'").select("VIN", "timestamp", *[f"r.{c}" for c in (*POINT, "distance_m")])

@@ -1,94 +1,46 @@
-"""Streaming command replay: versioned records kept in state, one per record id.
+"""Streaming command replay, the same as the batch replay whatever the order of arrival.
 
-Each micro-batch applies a record's new commands in sequence order to the
-record held in state, with the same rules as the batch replay. A command
-whose sequence number is not above the last one applied to its record is
-counted as late and not applied. Every batch writes its rejected commands,
-and a new version of the record table: the previous version with the
-touched records replaced (or removed when deleted).
+Each micro-batch stores its commands and replays the whole stored history of
+the records they name, so a late command takes its place in the sequence. It
+writes those records, deleted ones too (``present`` is false), and their
+rejected commands; for each record the newest batch that names it counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetyard.operators import mutations as mu
-from fleetyard.session import ship_package
-from fleetyard.streaming.runner import committed_batches, run_batches, write_batch
-
-RECORD = ", ".join(f"{f} string" for f in mu.FIELDS) + ", ups long, downs long, version long"
-OUTPUT_SCHEMA = f"kind string, id string, seq long, op string, reason string, present boolean, {RECORD}"
-STATE_SCHEMA = f"present boolean, last_seq long, {RECORD}"
-
-
-def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        return
-    record, last_seq = None, None
-    if state.exists:
-        present, last_seq, *values = state.get
-        if present:
-            record = dict(zip(mu.FIELDS + ["ups", "downs", "version"], values))
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    out = []
-    for row in rows.itertuples(index=False):
-        if last_seq is not None and row.seq <= last_seq:
-            out.append(("late", key[0], row.seq, row.op, "late", None, *([None] * (len(mu.FIELDS) + 3))))
-            continue
-        last_seq = row.seq
-        given, expected = mu.command_values(row)
-        record, reason = mu.apply_command(record, row.op, given, expected, row.direction)
-        if reason:
-            out.append(("rejected", key[0], row.seq, row.op, reason, None, *([None] * (len(mu.FIELDS) + 3))))
-    values = [record[f] for f in mu.FIELDS + ["ups", "downs", "version"]] if record else [None] * (len(mu.FIELDS) + 3)
-    state.update((record is not None, last_seq, *values))
-    out.append(("state", key[0], last_seq, None, None, record is not None, *values))
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
-
+from fleetyard.streaming.runner import run_batches, write_batch
 
-def replay(commands: DataFrame) -> DataFrame:
-    ship_package(commands.sparkSession)
-    return mu.command_columns(commands).groupBy("id").applyInPandasWithState(
-        step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+RECORD = [*mu.FIELDS, "ups", "downs", "version"]
 
 
 def handler(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            write_batch(batch.filter(F.col("kind") != "state").select("id", "seq", "op", "reason"),
-                        f"{out}/rejected", batch_id)
-            touched = batch.filter(F.col("kind") == "state")
-            current = touched.filter("present").select("id", *mu.FIELDS, "ups", "downs", "version")
-            earlier = [b for b in committed_batches(spark, f"{out}/records") if b < batch_id]
-            if earlier:
-                previous = spark.read.parquet(f"{out}/records/batch_id={earlier[-1]}")
-                ids = touched.select(F.col("id").alias("__id"))
-                kept = previous.join(ids, previous["id"].eqNullSafe(ids["__id"]), "left_anti")
-                current = kept.select(*current.columns).unionByName(current)
-            write_batch(current, f"{out}/records", batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(batch, f"{out}/commands", batch_id)
+        stored = batch.sparkSession.read.parquet(f"{out}/commands")
+        named = stored.where(F.col("batch_id") == batch_id).select(F.col("id").alias("named")).distinct()
+        history = stored.join(named, F.col("id").eqNullSafe(F.col("named")), "left_semi")
+        state, rejected = mu.apply_mutations(history)
+        records = named.join(state.withColumn("present", F.lit(True)), F.col("id").eqNullSafe(F.col("named")), "left")
+        write_batch(rejected, f"{out}/rejected", batch_id)
+        write_batch(records.select(F.col("named").alias("id"), *RECORD, F.coalesce("present", F.lit(False)).alias("present")),
+                    f"{out}/records", batch_id)
     return handle
 
 
 def run(spark: SparkSession, commands_dir: str, out: str, max_files: int | None = None):
     """Replay the command files under ``commands_dir`` (id, seq, op, fields, expected_version, direction)."""
-    schema = spark.read.parquet(commands_dir).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(spark.read.parquet(commands_dir).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return run_batches(replay(reader.parquet(commands_dir)), handler(out), f"{out}/_checkpoint")
+    return run_batches(reader.parquet(commands_dir), handler(out), f"{out}/_checkpoint")
 
 
 def records(spark: SparkSession, out: str) -> DataFrame:
-    batches = committed_batches(spark, f"{out}/records")
-    if not batches:
-        raise ValueError("no record version has been written yet")
-    return spark.read.parquet(f"{out}/records/batch_id={batches[-1]}").select("id", *mu.FIELDS, "ups", "downs", "version")
+    """The records that exist after all commands so far."""
+    newest = spark.read.parquet(f"{out}/records").groupBy("id").agg(
+        F.max_by(F.struct("present", *RECORD), "batch_id").alias("r"))
+    return newest.where("r.present").select("id", *[f"r.{c}" for c in RECORD])

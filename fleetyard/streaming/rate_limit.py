@@ -1,101 +1,51 @@
-"""Streaming sliding-window rate flags: per address, the request times of the recent past.
+"""Streaming sliding-window rate flags, the same as the batch form whatever the order of arrival.
 
-State per client address is the sorted list of its request times (as
-microseconds) inside the trailing window plus an allowed lateness. Each
-micro-batch merges the address's new requests into that list and counts,
-for every new request, the requests in (ts - window, ts]; requests that
-arrive in event-time order therefore get exactly the flags of the batch
-form. A request older than the kept horizon cannot be counted exactly and is
-counted as dropped instead. Idle addresses lose their state once the
-watermark passes their last request by the window plus the lateness.
+Each micro-batch stores its requests, then counts again in the periods that its
+requests can reach: their own, the next one, whose trailing windows begin here,
+and the one before, which those windows look back into. A request that arrives
+late thus raises the counts of requests already judged. Counts only grow, so
+the greatest one written for a request is the right one.
 """
 
 from __future__ import annotations
 
-import bisect
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from fleetyard.operators.requests import RATE_LIMIT, RATE_WINDOW_SECONDS
-from fleetyard.session import ship_package
-from fleetyard.streaming.runner import read_stream, run_batches, write_batch
-
-OUTPUT_SCHEMA = "request_id string, client_ip string, ts timestamp, window_count long, late boolean"
-STATE_SCHEMA = "times array<long>, dropped long"
-
-
-def counter(window_seconds: int = RATE_WINDOW_SECONDS, lateness_seconds: int = 600):
-    width = window_seconds * 1_000_000
-    horizon = width + lateness_seconds * 1_000_000
 
-    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        times, dropped = (list(state.get[0]), state.get[1]) if state.exists else ([], 0)
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["ts", "request_id"], kind="stable")
-        micros = (rows["ts"].astype("int64") // 1000).tolist()
-        newest = times[-1] if times else None
-        keep_from = (newest - horizon) if newest is not None else None
-        late = [keep_from is not None and m <= keep_from for m in micros]
-        for m, is_late in zip(micros, late):
-            if not is_late:
-                bisect.insort(times, m)
-        counts = []
-        for m, is_late in zip(micros, late):
-            if is_late:
-                counts.append(None)
-                dropped += 1
-            else:
-                counts.append(bisect.bisect_right(times, m) - bisect.bisect_right(times, m - width))
-        newest = times[-1] if times else newest
-        times = times[bisect.bisect_right(times, newest - horizon):] if times else times
-        state.update((times, dropped))
-        expiry = (newest // 1000 + horizon // 1000 + 1) if newest is not None else 0
-        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"request_id": rows["request_id"].tolist(), "client_ip": [key[0]] * len(rows),
-                            "ts": rows["ts"].tolist(), "window_count": pd.array(counts, dtype="Int64"),
-                            "late": late})
-    return count
+from fleetyard.operators.requests import RATE_LIMIT, RATE_WINDOW_SECONDS, flag_rate_excess
+from fleetyard.streaming.runner import committed_batches, read_stream, run_batches, write_batch
 
+REQUEST = ["request_id", "client_ip", "ts"]
 
-def flags(requests: DataFrame, window_seconds: int = RATE_WINDOW_SECONDS, lateness_seconds: int = 600) -> DataFrame:
-    """Per request of a stream: its trailing-window count (NULL and late=true when beyond the horizon)."""
-    ship_package(requests.sparkSession)
-    rows = (requests.select("request_id", "client_ip", "ts")
-            .withWatermark("ts", f"{lateness_seconds} seconds"))
-    return rows.groupBy("client_ip").applyInPandasWithState(
-        counter(window_seconds, lateness_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
 
+def handler(out: str, limit: int = RATE_LIMIT, seconds: int = RATE_WINDOW_SECONDS):
+    period = F.floor(F.unix_micros("ts") / (seconds * 1_000_000))
 
-def handler(out: str, limit: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(batch.filter(~F.col("late") & (F.col("window_count") > limit))
-                        .select("request_id", "client_ip", "ts", "window_count"), f"{out}/flags", batch_id)
-            write_batch(batch.filter("late").select("request_id", "client_ip", "ts"), f"{out}/dropped", batch_id)
-        finally:
-            batch.unpersist()
+        new = batch.select(*REQUEST, F.to_date("ts").alias("day"), F.lit(batch_id).alias("batch_id"))
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(f"{out}/requests"))
+        stored = batch.sparkSession.read.schema(new.schema).parquet(f"{out}/requests")
+        arrived = stored.where(F.col("batch_id") == batch_id)
+        first, last = arrived.agg(F.min("day"), F.max("day")).first()
+        near_days = F.col("day").isNull() | F.col("day").between(F.date_sub(F.lit(first), 1), F.date_add(F.lit(last), 1))
+        reached = arrived.select(F.col("client_ip").alias("ip"), F.explode(F.array(period - 1, period, period + 1)).alias("p")).distinct()
+        again = stored.where(near_days).join(
+            reached, F.col("client_ip").eqNullSafe(F.col("ip")) & period.eqNullSafe(F.col("p")), "left_semi")
+        write_batch(flag_rate_excess(again.select(*REQUEST), limit, seconds=seconds), f"{out}/flags", batch_id)
     return handle
 
 
 def run(spark: SparkSession, root: str, out: str, limit: int = RATE_LIMIT, max_files: int | None = None):
     stream = read_stream(spark, root, "web_requests", max_files)
-    return run_batches(flags(stream), handler(out, limit), f"{out}/_checkpoint")
+    return run_batches(stream, handler(out, limit), f"{out}/_checkpoint")
 
 
 def flagged(spark: SparkSession, out: str) -> DataFrame:
-    """Every flagged request written so far (empty when none was over the limit)."""
-    try:
-        return spark.read.parquet(f"{out}/flags").select("request_id", "client_ip", "ts", "window_count")
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-            raise
+    """Every request found over the limit so far, with its newest count; repeated requests stay repeated."""
+    if not committed_batches(spark, f"{out}/flags"):
         return spark.createDataFrame([], "request_id string, client_ip string, ts timestamp, window_count long")
+    written = spark.read.parquet(f"{out}/flags").groupBy(*REQUEST, "window_count", "batch_id").agg(F.count("*").alias("copies"))
+    newest = written.groupBy(*REQUEST).agg(F.max(F.struct("window_count", "batch_id", "copies")).alias("m"))
+    return (newest.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("m.copies"))))
+            .select(*REQUEST, F.col("m.window_count").alias("window_count")))
