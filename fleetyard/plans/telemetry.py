@@ -14,11 +14,11 @@ from fleetyard.operators import sequence
 from fleetyard.operators import telemetry as tel
 from fleetyard.operators.versions import current_rows, one_current_row
 from fleetyard.session import run_dir
-from fleetyard.sources.lake import read_table, spread
+from fleetyard.sources.lake import read_table
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "telemetry_messages"))
+    return read_table(spark, root, "telemetry_messages")
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
@@ -78,19 +78,21 @@ def depot_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per depot and day: vehicles on the books, vehicles that sent readings, and their kilometres.
 
     Vehicles are the current fleet rows with a VIN; a vehicle counts as active
-    on a day when it has at least one reading that day.
+    on a day when it has at least one reading that day. Every depot has a row for
+    each day from the first reading to the last, also where all its vehicles idle.
     """
     fleet = (current_vehicles(spark, root).filter(F.col("vin").isNotNull())
              .select(F.col("vin").alias("__vin"), "depot"))
-    fleet_size = fleet.groupBy("depot").agg(F.count_distinct("__vin").alias("vehicles"))
     daily = tel.daily_distance(deduped(spark, root))
     active = (daily.join(fleet, daily["VIN"] == fleet["__vin"], "inner")
-              .groupBy("depot", "day")
-              .agg(F.count_distinct("VIN").alias("active_vehicles"), F.sum("km").alias("km")))
-    sized = active.join(fleet_size.withColumnRenamed("depot", "__depot"),
-                        active["depot"].eqNullSafe(F.col("__depot")), "left")
-    return (sized.select("depot", "day", "vehicles", "active_vehicles", "km",
-                    (F.col("active_vehicles") / F.col("vehicles")).alias("active_share")))
+              .groupBy(F.col("depot").alias("__depot"), F.col("day").alias("__day"))
+              .agg(F.count_distinct("VIN").alias("active"), F.sum("km").alias("__km")))
+    days = daily.agg(F.sequence(F.min("day"), F.max("day"))).scalar()
+    booked = fleet.groupBy("depot").agg(F.count_distinct("__vin").alias("vehicles")).withColumn("day", F.explode(days))
+    active_vehicles = F.coalesce("active", F.lit(0))
+    return (booked.join(active, booked["depot"].eqNullSafe(F.col("__depot")) & (F.col("day") == F.col("__day")), "left")
+            .select("depot", "day", "vehicles", active_vehicles.alias("active_vehicles"),
+                    F.coalesce("__km", F.lit(0.0)).alias("km"), (active_vehicles / F.col("vehicles")).alias("active_share")))
 
 
 def speed_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -375,10 +377,11 @@ WITH v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vehiclekey O
 size AS (SELECT depot, count(DISTINCT vin) AS vehicles FROM v GROUP BY depot),
 d AS ({VEHICLE_DAILY_DISTANCE_SQL}),
 a AS (SELECT v.depot, d.day, count(DISTINCT d.VIN) AS active_vehicles, sum(d.km) AS km
-      FROM d JOIN v ON d.VIN = v.vin GROUP BY v.depot, d.day)
-SELECT a.depot, a.day, size.vehicles, a.active_vehicles, a.km,
-       a.active_vehicles / size.vehicles AS active_share
-FROM a LEFT JOIN size ON a.depot IS NOT DISTINCT FROM size.depot
+      FROM d JOIN v ON d.VIN = v.vin GROUP BY v.depot, d.day),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+SELECT size.depot, days.day, size.vehicles, coalesce(a.active_vehicles, 0) AS active_vehicles, coalesce(a.km, 0) AS km,
+       coalesce(a.active_vehicles, 0) / size.vehicles AS active_share
+FROM size CROSS JOIN days LEFT JOIN a ON a.depot IS NOT DISTINCT FROM size.depot AND a.day = days.day
 """
 
 VEHICLE_STATUS_STREAM_SQL = f"SELECT * EXCLUDE (received_at) FROM ({VEHICLE_LATEST_STATUS_SQL})"

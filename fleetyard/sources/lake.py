@@ -14,20 +14,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than there are cores.
-
-    Parsing JSON payloads and log lines is CPU-bound work done right after the
-    scan. A large table already arrives in many splits and is left as it is;
-    a table stored in a few large row groups would otherwise be parsed by a
-    few tasks, so it is redistributed round-robin first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read one lake table from any Parquet path."""
     use_utc(spark)
