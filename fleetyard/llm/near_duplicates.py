@@ -132,7 +132,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     folder = run_dir(spark, "near-duplicates")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
+        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
