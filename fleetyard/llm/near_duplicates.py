@@ -139,9 +139,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     all_signed = stored(signed(texts, scheme), "signed")
     classes = all_signed.where("n > 0").groupBy("print").agg(F.min("id").alias("rep"))
     reps = all_signed.join(classes.select(F.col("rep").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    keyed = reps.select("id", "n", "bits0", "bits1", F.explode("keys").alias("key"))
+    keyed = reps.select("id", F.explode("keys").alias("key"))  # many rows: the sketches join those left
     shared = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("pivot")).where("size > 1").drop("size")
-    buckets = stored(keyed.join(shared, "key"), "buckets")
+    buckets = stored(keyed.join(shared, "key").join(reps.select("id", *SKETCHED), "id"), "buckets")
     sketches = buckets.select("id", "n", "bits0", "bits1").distinct()
     sets = _sets(texts.join(sketches.select("id"), "id", "left_semi").dropDuplicates(["id"]), scheme)
     sets = stored(sets, "sets")
