@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from fleetyard.functions import tagged as tg
 from fleetyard.functions.telemetry import with_parsed
+from fleetyard.operators import sequence
 from fleetyard.operators.versions import latest_by_key
 from fleetyard.session import ship_package
 
@@ -79,6 +80,38 @@ def decode_images(changes: DataFrame) -> DataFrame:
                         *image_columns("new_image", "new_"), *image_columns("old_image", "old_"))
 
 
+def stage_times(changes: DataFrame, rows_per_bucket: int = 10_000) -> DataFrame:
+    """How long each job stayed in each status: one row per stage.
+
+    A stage begins with a status that differs from the current one, or with any
+    status after a removal, and ends where the next begins or at the removal.
+    Events count once and in the order of their sequence numbers; those without
+    a job key, and inserts and changes without a status, are skipped. Stretches
+    of about ``rows_per_bucket`` events are worked on apart, so a job with very
+    many events is no single task.
+    """
+    keys, order = ["job_id", "created_date"], ["sequence", "event_id"]
+    image = F.from_json("new_image", T.StructType([IMAGE_SCHEMA["status"]]))
+    removed = F.col("event_name") == "REMOVE"
+    events = (with_key(changes.filter(F.col("event_name").isin(*APPLIED_KINDS)).dropDuplicates(["event_id"]))
+              .select(*keys, "event_id", sequence_value("sequence_number").alias("sequence"), F.col("approx_creation_time").alias("at"),
+                      F.when(~removed, tg.text(image["status"])).alias("status"), removed.alias("removed"))
+              .filter("job_id IS NOT NULL AND created_date IS NOT NULL AND (removed OR status IS NOT NULL)"))
+    first, last, count = changes.select(sequence_value("sequence_number").alias("s")).agg(F.min("s"), F.max("s"), F.count("s")).first()
+    width = max(1, int(last - first) * rows_per_bucket // count) if count else 1
+    bucket = F.floor((F.col("sequence").cast("double") - float(first or 0)) / float(width)).cast("long")
+
+    here = F.struct(*order, "status")
+    events = sequence.with_max_before(events.withColumn("here", here), keys, order, bucket, "here", "before")
+    begins = F.expr("NOT removed AND NOT (before.status <=> status)")  # a removal has no status
+    edges = events.withColumn("begins", begins).filter("begins OR removed").drop("here", "before")
+    edges = sequence.with_running_count(edges, keys, order, bucket, F.col("begins"), "stage_no")
+    edges = sequence.with_next(edges, keys, order, bucket, ["at"])
+    minutes = (F.unix_micros("next_at") - F.unix_micros("at")) / 60_000_000
+    return edges.filter("begins").select(*keys, "stage_no", "status", F.col("at").alias("entered_at"),
+                                         F.col("next_at").alias("left_at"), minutes.alias("minutes"))
+
+
 def current_state(changes: DataFrame) -> DataFrame:
     """The jobs table as the stream leaves it: per key the newest applied event decides.
 

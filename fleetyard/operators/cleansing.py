@@ -34,12 +34,17 @@ class TableRules:
                           [c for c in self.phones if c in have])
 
 
-def rules_from_table(rules: DataFrame, schema_name: str, table_name: str) -> TableRules:
-    """Read one table's rules from a rule table (schema_name, table_name, column_name, type)."""
-    grouped = quality.column_rules(rules.filter((F.col("schema_name") == schema_name)
-                                                & (F.col("table_name") == table_name)))
-    by_type = {r["type"]: list(r["columns"]) for r in grouped.collect()}
-    return TableRules(by_type.get("pk", []), by_type.get("email", []), by_type.get("contact", []))
+def rules_by_table(rules: DataFrame) -> dict[tuple[str, str], TableRules]:
+    """Rules of every (schema, table) in a rule table (schema_name, table_name, column_name, type).
+
+    Types are ``pk``, ``email`` and ``contact``, others are ignored. The result
+    has one entry per table and type, so it is no larger than the catalog.
+    """
+    columns: dict[tuple[str, str], dict[str, list[str]]] = {}
+    for r in quality.column_rules(rules).collect():
+        columns.setdefault((r["schema_name"], r["table_name"]), {})[r["type"]] = list(r["columns"])
+    return {table: TableRules(by_type.get("pk", []), by_type.get("email", []), by_type.get("contact", []))
+            for table, by_type in columns.items()}
 
 
 def prepare(df: DataFrame, day_column: str) -> DataFrame:
@@ -87,14 +92,3 @@ def anomaly_text(duplicate_pk: int, invalid_email: int, invalid_contact: int) ->
     """The stored anomaly summary of one table."""
     return (f"[duplicate_pk_count={duplicate_pk}],[invalidEmails_count={invalid_email}],"
             f"[invalidContacts_count={invalid_contact}]")
-
-
-def anomaly_metrics(tagged: DataFrame, schema_name: str, table_name: str) -> DataFrame:
-    """Per table: rows quarantined per reason, with the summary text."""
-    counts = tagged.agg(*[F.count_if(F.col("reason") == r).alias(f"{r}_count") for r in REASONS])
-    return counts.select(
-        F.lit(schema_name).alias("schema_name"), F.lit(table_name).alias("table_name"),
-        F.col("duplicate_pk_count"), F.col("invalid_email_count"), F.col("invalid_contact_count"),
-        F.format_string("[duplicate_pk_count=%d],[invalidEmails_count=%d],[invalidContacts_count=%d]",
-                        "duplicate_pk_count", "invalid_email_count", "invalid_contact_count")
-        .alias("anomalies"))

@@ -35,6 +35,11 @@ def job_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return ch.status_transitions(job_changes(spark, root))
 
 
+def job_stage_times(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes each live job spent in each status."""
+    return ch.stage_times(job_changes(spark, root))
+
+
 def job_change_notifications_batch(spark: SparkSession, root: str) -> DataFrame:
     """Notification payloads for the whole stream at once."""
     return ch.notifications(job_changes(spark, root))
@@ -96,3 +101,21 @@ WHERE json_extract_string(old_image, '$.status.S') IS NOT NULL
   AND json_extract_string(old_image, '$.status.S') <> json_extract_string(new_image, '$.status.S')
 GROUP BY 1, 2, 3
 """
+
+JOB_STAGE_TIMES_SQL = """
+WITH once AS (
+    SELECT DISTINCT ON (event_id) event_id, event_name, approx_creation_time AS entered_at,
+           TRY_CAST(sequence_number AS DECIMAL(38,0)) AS seq, json_extract_string(keys, '$.job_id.S') AS job_id,
+           TRY_CAST(json_extract_string(keys, '$.created_date.S') AS DATE) AS created_date,
+           CASE WHEN event_name <> 'REMOVE' THEN json_extract_string(new_image, '$.status.S') END AS status
+    FROM job_changes WHERE event_name IN ('INSERT', 'MODIFY', 'REMOVE')),
+edges AS (
+    SELECT * FROM once WHERE job_id IS NOT NULL AND created_date IS NOT NULL AND (event_name = 'REMOVE' OR status IS NOT NULL)
+    QUALIFY event_name = 'REMOVE'
+         OR status IS DISTINCT FROM lag(status) OVER (PARTITION BY job_id, created_date ORDER BY seq, event_id)),
+ended AS (
+    SELECT *, lead(entered_at) OVER (PARTITION BY job_id, created_date ORDER BY seq, event_id) AS left_at FROM edges)
+SELECT job_id, created_date, row_number() OVER (PARTITION BY job_id, created_date ORDER BY seq, event_id) AS stage_no, status,
+       entered_at, left_at, (epoch_us(left_at) - epoch_us(entered_at)) / 60000000 AS minutes
+FROM ended WHERE status IS NOT NULL
+"""

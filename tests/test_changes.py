@@ -3,8 +3,10 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetyard.functions import tagged
+from fleetyard.operators import changes as ch
 from fleetyard.plans import changes as cp
 from tests.oracle import assert_same, duck
 
@@ -13,6 +15,7 @@ CASES = [
     (cp.decode_change_images, cp.DECODE_CHANGE_IMAGES_SQL),
     (cp.job_state_from_changes, cp.JOB_STATE_FROM_CHANGES_SQL),
     (cp.job_status_transitions, cp.JOB_STATUS_TRANSITIONS_SQL),
+    (cp.job_stage_times, cp.JOB_STAGE_TIMES_SQL),
 ]
 
 
@@ -48,3 +51,16 @@ def test_notifications_decode_new_images(spark, request, which):
     for g, w in zip(got, want):
         assert g[:3] == w[:3]
         assert json.loads(g[3], parse_float=Decimal) == json.loads(w[3], parse_float=Decimal)
+
+
+def test_stages_end_at_removals_and_do_not_depend_on_buckets(spark):
+    key = '{"job_id": {"S": "j"}, "created_date": {"S": "2026-03-01"}}'
+    steps = ["open", "open", "done", None, None, "done", "open"]  # None removes the job
+    rows = [(f"e{i}", "MODIFY" if s else "REMOVE", f"2026-03-01 10:0{i}:00", str(i * i), key,
+             json.dumps({"status": {"S": s}}) if s else None) for i, s in enumerate(steps)]
+    changes = spark.createDataFrame(rows + rows[:3], "event_id string, event_name string, at string, sequence_number string, "
+                                    "keys string, new_image string").withColumn("approx_creation_time", F.to_timestamp("at"))
+    for size in (1, 2, 100):
+        got = sorted((r["stage_no"], r["status"], r["minutes"]) for r in ch.stage_times(changes, size).collect())
+        assert got == [(1, "open", 2.0), (2, "done", 1.0), (3, "done", 1.0), (4, "open", None)]
+    assert ch.stage_times(changes.limit(0)).count() == 0
