@@ -6,20 +6,21 @@ Krichevsky-Trofimov estimate turns such counts into probabilities. Context-tree
 weighting mixes the estimates of all depths, each weighted by how well it
 predicted the corpus against its longer contexts.
 
-Counting is spread over the corpus. The ``nodes`` most frequent contexts form the
-tree; what followed rarer ones is counted at the longest context kept. The
-finished tree is one table of log probabilities (context, next byte) of bounded
-size, so scoring needs no join.
+All contexts of the corpus count, however rare. They are kept in tables with a
+row per context and decision, one table per depth: one aggregate per depth gives
+the weights from the longest contexts up, one join per depth the mixture from the
+shortest down. Texts are scored in slices; each slice fetches the probabilities
+of its own distinct (context, next byte) pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from math import ceil, log, pi
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetyard.session import run_dir, ship_package
 
@@ -27,26 +28,11 @@ END = 0xFF  # never part of UTF-8, so it can stand for the start and the end of
 SLICE = 1 << 21
 
 
-@dataclass(frozen=True)
-class ContextTree:
-    """``child[node, byte]`` leads to the context one byte longer (0: none kept); ``logs`` has log10 probabilities."""
-
-    depth: int
-    child: np.ndarray
-    logs: np.ndarray
-
-
 def encoded(text: str | None) -> bytes:
     """Bytes of the text with A-Z lower-cased; NULL is an empty text."""
     return (text or "").encode("utf-8", "replace").lower()
 
 
-def joined(texts: list[bytes], depth: int) -> np.ndarray:
-    """All texts in one array, each led by ``depth`` end marks and followed by one."""
-    lead = bytes([END]) * depth
-    return np.frombuffer(b"".join(lead + t + b"\xff" for t in texts) or b"", np.uint8)
-
-
 def text_slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     """Ranges of texts with about ``SLICE`` bytes each."""
     start = size = 0
@@ -59,121 +45,125 @@ def text_slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def _grams(batches: Iterator[pd.DataFrame], depth: int) -> Iterator[pd.DataFrame]:
-    """Counts of ``depth`` bytes and the byte after them, as one number each."""
-    for batch in batches:
-        texts = [encoded(t) for t in batch["text"]]
-        for a, b in text_slices(texts):
-            flat = joined(texts[a:b], depth)
-            code = np.zeros(len(flat) - depth, np.uint64)
-            for i in range(depth + 1):
-                code = code << np.uint64(8) | flat[i:len(flat) - depth + i]
-            ends = np.cumsum([len(t) + depth + 1 for t in texts[a:b]])[:-1]
-            real = np.ones(len(code), bool)  # positions that predict a lead mark of the next text are none
-            for i in range(depth):
-                real[ends - depth + i] = False
-            grams, counts = np.unique(code[real], return_counts=True)
-            yield pd.DataFrame({"gram": grams.view(np.int64), "n": counts})
-
-
-def fit(docs: DataFrame, text: str = "text", depth: int = 5, nodes: int = 8_000) -> ContextTree:
-    """Count the whole corpus and weight the tree; without texts every byte is equally likely."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    folder = run_dir(spark, "context-tree")
-    (docs.select(F.col(text).alias("text")).mapInPandas(lambda b: _grams(b, depth), "gram long, n long")
-     .groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/grams"))
-    grams = spark.read.parquet(f"{folder}/grams")
-    context = F.shiftright("gram", 8)
-    levels = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), context.bitwiseAND((1 << 8 * d) - 1).alias("context"))
-                                 for d in range(depth + 1)])).alias("at")
-    spread = grams.select(levels, F.col("gram").bitwiseAND(255).cast("int").alias("byte"), "n").select("at.*", "byte", "n")
-    # A context is at least as frequent as any longer one, so the parents of all kept nodes are kept too.
-    kept = (spread.groupBy("depth", "context").agg(F.sum("n").alias("total"))
-            .orderBy(F.desc("total"), "depth", "context").limit(nodes).select("depth", "context").toPandas())
-    kept = kept.sort_values(["depth", "context"], ignore_index=True)
-    if not len(kept):
-        return ContextTree(depth, np.zeros((1, 256), np.int32), np.full((1, 256), -np.log10(256), np.float32))
-    known = spark.createDataFrame(kept.assign(node=np.arange(len(kept))))
-    cells = spread.join(F.broadcast(known), ["depth", "context"]).groupBy("node", "byte").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros((len(kept), 256))
-    counts[cells["node"], cells["byte"]] = cells["n"]
-    return weighted(kept["depth"].to_numpy(), kept["context"].to_numpy(), counts, depth)
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
+def coded(texts: list[bytes], depth: int) -> np.ndarray:
+    """``depth`` bytes and the byte after them as one number: for each byte of each text, and for each text's end."""
+    lead = bytes([END]) * depth
+    flat = np.frombuffer(b"".join(lead + t + b"\xff" for t in texts), np.uint8)
+    code = np.zeros(len(flat) - depth, np.int64)
+    for i in range(depth + 1):
+        code = code << 8 | flat[i:len(flat) - depth + i]
+    ends = np.cumsum([len(t) + depth + 1 for t in texts])[:-1]
+    real = np.ones(len(code), bool)  # positions that predict a lead mark of the next text are none
+    for i in range(depth):
+        real[ends - depth + i] = False
+    return code[real]
+
+
+def counted(docs: DataFrame, text: str = "text", depth: int = 5) -> DataFrame:
+    """(gram, n): how often each byte follows each context in all texts."""
+
+    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [encoded(t) for t in batch["text"]]
+            for a, b in text_slices(texts):
+                grams, counts = np.unique(coded(texts[a:b], depth), return_counts=True)
+                yield pd.DataFrame({"gram": grams, "n": counts})
+
+    ship_package(docs.sparkSession)
+    return (docs.select(F.col(text).alias("text")).mapInPandas(per_batch, "gram long, n long")
+            .groupBy("gram").agg(F.sum("n").alias("n")))
+
+
+def _log_gamma(x: Column) -> Column:
     """Stirling's series after seven steps up; exact to about 1e-11 for x >= 0.5."""
-    steps = np.zeros_like(x)
-    for i in range(7):
-        steps += np.log(x + i)
-    x = x + 7
-    return (x - 0.5) * np.log(x) - x + 0.9189385332046727 + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - steps
-
-
-def _kt_log(sums: np.ndarray) -> np.ndarray:
-    """Log probability that the estimator gives to each decision's counts; ``sums`` is a heap with bytes as leaves."""
-    zeros, ones = sums[:, 2::2], sums[:, 3::2]
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-
-
-def _kt_one(sums: np.ndarray) -> np.ndarray:
-    return (sums[:, 3::2] + 0.5) / (sums[:, 2::2] + sums[:, 3::2] + 1)
-
-
-def weighted(depths: np.ndarray, contexts: np.ndarray, counts: np.ndarray, depth: int) -> ContextTree:
-    """Mix all depths. Nodes are sorted by depth; ``counts`` has how often each byte followed each."""
-    n = len(depths)
-    place = {(int(d), int(c)): i for i, (d, c) in enumerate(zip(depths, contexts))}
-    parent = np.array([place[int(d) - 1, int(c) & ((1 << 8 * (int(d) - 1)) - 1)] if d else 0 for d, c in zip(depths, contexts)])
-    newest = np.array([int(c) >> 8 * (int(d) - 1) if d else 0 for d, c in zip(depths, contexts)])
-    child = np.zeros((n, 256), np.int32)
-    child[parent[1:], newest[1:]] = np.arange(1, n)
-
-    sums = np.zeros((n, 512))  # decision i has its outcomes at 2i and 2i+1; decisions start at 1
-    sums[:, 256:] = counts
-    for i in range(255, 0, -1):
-        sums[:, i] = sums[:, 2 * i] + sums[:, 2 * i + 1]
-    rest = sums.copy()  # what followed a context whose longer ones aren't kept
-    np.subtract.at(rest, parent[1:], sums[1:])
-    own, below = _kt_log(sums), _kt_log(rest)
-    total = own.copy()
-    inner = np.zeros(n, bool)
-    inner[parent[1:]] = True
-    levels = [np.flatnonzero(depths == d) for d in range(depth + 1)]
-    for level in reversed(levels):
-        mixed = level[inner[level]]
-        total[mixed] = np.logaddexp(own[mixed], below[mixed]) - np.log(2)
-        if len(level) and depths[level[0]]:
-            np.add.at(below, parent[level], total[level])
-    stay = np.where(inner[:, None], np.exp(own - np.log(2) - total), 1.0)
-
-    one, left = stay * _kt_one(sums), 1 - stay  # chance of a 1 so far, and weight left for longer contexts
-    for level in levels[1:]:
-        one[level] = one[parent[level]] + left[parent[level]] * one[level]
-        left[level] *= left[parent[level]]
-    one += left * _kt_one(rest)
-    logs = np.zeros((n, 512))
-    for i in range(1, 256):
-        logs[:, 2 * i] = logs[:, i] + np.log10(1 - one[:, i - 1])
-        logs[:, 2 * i + 1] = logs[:, i] + np.log10(one[:, i - 1])
-    return ContextTree(depth, child, logs[:, 256:].astype(np.float32))
-
-
-def log_probabilities(texts: list[bytes], tree: ContextTree) -> np.ndarray:
-    """log10 of the probability of each text, its end included."""
-    out = np.zeros(len(texts))
-    child, logs, depth = tree.child.ravel(), tree.logs.ravel(), tree.depth
-    for a, b in text_slices(texts):
-        flat = joined(texts[a:b], depth).astype(np.int32)
-        node = np.zeros(len(flat) - depth, np.int32)
-        going = np.arange(len(node), dtype=np.int32)
-        for back in range(1, depth + 1):
-            found = child[(node[going] << 8) + flat[going + (depth - back)]]
-            going, found = going[found > 0], found[found > 0]
-            node[going] = found
-        each = logs[(node << 8) + flat[depth:]].astype(np.float64)
-        sums = np.concatenate([[0.0], np.cumsum(each)])
-        ends = np.cumsum([len(t) + depth + 1 for t in texts[a:b]]) - depth
-        starts = np.concatenate([[0], ends[:-1] + depth])
-        out[a:b] = sums[ends] - sums[starts]
-    return out
+    steps, y = x, x + 7
+    for i in range(1, 7):
+        steps = steps * (x + i)
+    return (y - 0.5) * F.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(steps)
+
+
+def _decisions(gram: Column) -> Column:
+    """The eight decisions of a gram's last byte: (at, one), with the context and the bits before the decision in ``at``."""
+    context, byte = F.shiftleft(F.shiftright(gram, 8), 8), gram.bitwiseAND(255)
+    return F.array(*[F.struct(context.bitwiseOR(F.shiftright(byte, 8 - k).bitwiseOR(1 << k)).alias("at"),
+                              F.shiftright(byte, 7 - k).bitwiseAND(1).alias("one")) for k in range(8)])
+
+
+def log_probabilities(grams: DataFrame, depth: int = 5) -> DataFrame:
+    """(gram, log): log10 of the probability of each gram's last byte after the bytes before it.
+
+    ``grams`` has each (gram, n) once. Those with an ``n`` of 0 teach nothing and
+    only ask for their probability.
+    """
+    spark, folder = grams.sparkSession, run_dir(grams.sparkSession, "context-tree")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    single = grams.select("n", F.explode(_decisions(F.col("gram"))).alias("d")).select("d.*", "n")
+    sums = single.groupBy("at").agg(F.sum("n").cast("double").alias("all"), F.sum(F.col("n") * F.col("one")).cast("double").alias("ones"),
+                                    F.lit(0.0).alias("below"))
+    levels = []
+    for d in range(depth, -1, -1):
+        own = (_log_gamma(F.col("ones") + 0.5) + _log_gamma(F.col("all") - F.col("ones") + 0.5) - _log_gamma(F.col("all") + 1) - log(pi))
+        level = sums.withColumn("own", own)
+        if d == depth:
+            level = level.withColumns({"total": F.col("own"), "stay": F.lit(1.0)})
+        else:
+            # own / (own + below) of the probabilities, from their logarithms.
+            level = level.withColumn("apart", F.col("below") - F.col("own")).withColumns({
+                "total": F.greatest("own", "below") + F.log1p(F.exp(-F.abs("apart"))) - log(2), "stay": 1 / (1 + F.exp("apart"))})
+        level = stored(level.select("at", "all", "ones", "total", "stay"), f"depth={d}")
+        levels.append(level)
+        shorter = F.col("at").bitwiseAND((1 << 8 * d) - 1)  # without the oldest byte
+        sums = level.groupBy(shorter.alias("at")).agg(F.sum("all").alias("all"), F.sum("ones").alias("ones"), F.sum("total").alias("below"))
+
+    # The chance of a 1 so far, and the weight left for longer contexts.
+    mixed = None
+    for d, level in enumerate(reversed(levels)):
+        here = level.select("at", "stay", ((F.col("ones") + 0.5) / (F.col("all") + 1)).alias("chance"))
+        if mixed is None:
+            mixed = here.select("at", (F.col("stay") * F.col("chance")).alias("p"), (1 - F.col("stay")).alias("left"))
+            continue
+        above = mixed.withColumnRenamed("at", "short")
+        mixed = here.withColumn("short", F.col("at").bitwiseAND((1 << 8 * d) - 1)).join(above, "short").select(
+            "at", (F.col("p") + F.col("left") * F.col("stay") * F.col("chance")).alias("p"), (F.col("left") * (1 - F.col("stay"))).alias("left"))
+    asked = grams.select("gram", F.explode(_decisions(F.col("gram"))).alias("d")).select("gram", "d.*")
+    chance = F.when(F.col("one") == 1, F.col("p")).otherwise(1 - F.col("p"))
+    return asked.join(mixed, "at").groupBy("gram").agg(F.sum(F.log10(chance)).alias("log"))
+
+
+def scores(docs: DataFrame, train: DataFrame, id_column: str = "doc_id", text: str = "text", depth: int = 5,
+           slice_bytes: int = 1 << 24) -> DataFrame:
+    """(id, score): log10 of the probability of each text, its end included, after learning from all of ``train``.
+
+    ``slice_bytes`` is about how much text one task holds at a time. Without
+    texts to learn from every byte is equally likely.
+    """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "context-scores")
+    ship_package(spark)
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sliced = texts.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(ceil((size + 1) / slice_bytes))).cast("int"))
+
+    def distinct(part: pd.DataFrame) -> pd.DataFrame:
+        bodies = [encoded(t) for t in part["text"]]
+        found = np.unique(np.concatenate([np.unique(coded(bodies[a:b], depth)) for a, b in text_slices(bodies)]))
+        return pd.DataFrame({"slice": part["slice"].iloc[0], "gram": found})
+
+    def added_up(part: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        known = known.sort_values("gram")
+        grams, logs, bodies, out = known["gram"].to_numpy(), known["log"].to_numpy(), [encoded(t) for t in part["text"]], []
+        for a, b in text_slices(bodies):
+            each = logs[np.searchsorted(grams, coded(bodies[a:b], depth))]
+            out.append(np.add.reduceat(each, np.cumsum([0] + [len(t) + 1 for t in bodies[a:b - 1]])))
+        return pd.DataFrame({"id": part["id"], "score": np.concatenate(out)})
+
+    sliced.groupBy("slice").applyInPandas(distinct, "slice int, gram long").write.option("compression", "zstd").parquet(f"{folder}/asked")
+    asked = spark.read.parquet(f"{folder}/asked")
+    both = counted(train, text, depth).unionByName(asked.select("gram", F.lit(0).cast("long").alias("n")))
+    both.groupBy("gram").agg(F.sum("n").alias("n")).write.option("compression", "zstd").parquet(f"{folder}/grams")
+    log_probabilities(spark.read.parquet(f"{folder}/grams"), depth).write.parquet(f"{folder}/logs")
+    fetched = asked.join(spark.read.parquet(f"{folder}/logs"), "gram")
+    return sliced.groupBy("slice").cogroup(fetched.groupBy("slice")).applyInPandas(added_up, "id long, score double")

@@ -39,7 +39,7 @@ def scores(docs: DataFrame, train: DataFrame, id_column: str = "doc_id", text: s
 
     ``train`` holds the texts to learn from. Both scores are log10 probabilities
     of the whole text and its end: ``base_score`` adds up smoothed word counts,
-    ``score`` comes from the context tree. The ``frequent`` most common words are
+    ``score`` comes from context-tree weighting. The ``frequent`` most common words are
     looked up in memory; all others are joined with the full vocabulary. Rows that
     repeat an id are added up.
     """
@@ -50,11 +50,10 @@ def scores(docs: DataFrame, train: DataFrame, id_column: str = "doc_id", text: s
     total, distinct = words.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
     common = words.orderBy(F.desc("n"), "token").limit(frequent).toPandas()
-    sent = spark.sparkContext.broadcast((
-        {bytes(t): log10(n + 1) for t, n in zip(common["token"], common["n"])}, context_tree.fit(train, text, **tree_options)))
+    sent = spark.sparkContext.broadcast({bytes(t): log10(n + 1) for t, n in zip(common["token"], common["n"])})
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, tree = sent.value
+        known = sent.value
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch[at:at + 500]
@@ -71,15 +70,15 @@ def scores(docs: DataFrame, train: DataFrame, id_column: str = "doc_id", text: s
                     rows.append((len(found), len(found) - others, sum(filter(None, logs))))
                 # A document's own row carries a token with a space, which no vocabulary has.
                 own = pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs"]).assign(
-                    id=part["id"].to_numpy(), token=[b" %d" % i for i in part["id"]],
-                    score=context_tree.log_probabilities(texts, tree))
-                yield own[["id", "token", "n_tokens", "n_known", "logs", "score"]]
+                    id=part["id"].to_numpy(), token=[b" %d" % i for i in part["id"]])
+                yield own[["id", "token", "n_tokens", "n_known", "logs"]]
                 if rare:
-                    yield pd.DataFrame({"id": owners, "token": rare, "n_tokens": 0, "n_known": 0, "logs": 0.0, "score": 0.0})
+                    yield pd.DataFrame({"id": owners, "token": rare, "n_tokens": 0, "n_known": 0, "logs": 0.0})
 
     looked_up = (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-                 .mapInPandas(per_batch, "id long, token binary, n_tokens long, n_known long, logs double, score double")
-                 .join(words, "token", "left"))
+                 .mapInPandas(per_batch, "id long, token binary, n_tokens long, n_known long, logs double")
+                 .join(words, "token", "left")
+                 .unionByName(context_tree.scores(docs, train, id_column, text, **tree_options), allowMissingColumns=True))
     base = F.sum(F.col("logs") + F.log10(F.coalesce("n", F.lit(0)) + 1)) - F.sum("n_tokens") * log10(total + distinct + 1)
     return looked_up.groupBy(F.col("id").alias("doc_id")).agg(
         F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count("n")).alias("n_known"),

@@ -55,13 +55,23 @@ def weighted_by_definition(text, depth):
 
 def test_context_tree_equals_its_definition(spark):
     text, depth = "abracadabra abracadabra", 2
-    tree = context_tree.fit(spark.createDataFrame([(text,)], "text string"), depth=depth, nodes=1000)
-    assert np.allclose((10.0 ** tree.logs.astype(float)).sum(axis=1), 1, atol=1e-4)
+    seen = context_tree.counted(spark.createDataFrame([(text,)], "text string"), depth=depth)
+    # The definition can only append after the text's end, so all bytes are asked for in that context.
+    after_end = int.from_bytes(b"a\xff\0", "big")
+    asked = spark.range(after_end, after_end + 256).selectExpr("id AS gram", "0L AS n")
+    found = context_tree.log_probabilities(seen.unionByName(asked), depth)
+    logs = {r["gram"] - after_end: r["log"] for r in found.where(F.col("gram").between(after_end, after_end + 255)).collect()}
+    assert abs(sum(10.0 ** x for x in logs.values()) - 1) < 1e-9
     by_definition = weighted_by_definition(b"\xff" * depth + text.encode() + b"\xff", depth)
-    # The definition can only append after the text's end, a context seen once; the tree must give the same there.
-    end = tree.child[0, 0xFF]
-    for byte in b"ab":
-        assert abs(tree.logs[end, byte] * np.log(10) - by_definition(bytes([byte]))) < 0.2
+    for byte in b"ab\xff\0":
+        assert abs(logs[byte] * np.log(10) - by_definition(bytes([byte]))) < 1e-6
+
+
+def test_rare_contexts_count_however_many_there_are(spark):
+    letters = np.random.default_rng(2).integers(97, 123, (40, 1000), np.uint8)  # nearly 40,000 contexts of five letters
+    docs = spark.createDataFrame([(i, bytes(x).decode()) for i, x in enumerate(letters)], "doc_id long, text string")
+    per_letter = context_tree.scores(docs, docs.union(docs).union(docs)).agg(F.avg("score")).first()[0] / 1000
+    assert per_letter > -1  # letters drawn evenly, without their context, have -1.41
 
 
 def test_cuckoo_filter_adds_finds_and_removes():
