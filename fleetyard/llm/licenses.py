@@ -54,12 +54,46 @@ LICENSES = {
     "cc-by": ("attribution", "creative commons attribution(?: \\d 0)?"),
     "cc-by-sa": ("sharealike", "creative commons attribution sharealike(?: \\d 0)?"),
     "cc-by-nc": ("noncommercial", "creative commons attribution noncommercial(?: \\d 0)?"),
+    "cc-by-nc-sa": ("noncommercial", "creative commons attribution noncommercial sharealike(?: \\d 0)?"),
+    "cc-by-nc-nd": ("noncommercial", "creative commons attribution noncommercial noderivatives(?: \\d 0)?"),
     "cc-by-nd": ("noderivatives", "creative commons attribution noderivatives(?: \\d 0)?"),
     "odbl": ("database", "open (?:data commons open )?database license"),
     "proprietary": ("reserved", "all rights reserved"),
     "public-domain": ("domain", "public domain"),
 }
 
+# The same for short names and SPDX identifiers. Any of the keywords, parted by |, will do.
+SHORT_NAMES = {
+    "apache-2.0": ("apache", "apache (?:version |v ?)?2(?: 0)?"),
+    "apache-1.1": ("apache", "apache (?:version |v ?)?1 1"),
+    "agpl-3.0": ("agpl|agplv3|agpl3", "(?:gnu )?agpl ?(?:version |v ?)?3(?: 0)?(?: only| or later)?"),
+    "agpl": ("agpl", "(?:gnu )?agpl"),
+    "lgpl-2.1": ("lgpl|lgplv2|lgpl2", "(?:gnu )?lgpl ?(?:version |v ?)?2 1(?: only| or later)?"),
+    "lgpl-3.0": ("lgpl|lgplv3|lgpl3", "(?:gnu )?lgpl ?(?:version |v ?)?3(?: 0)?(?: only| or later)?"),
+    "lgpl": ("lgpl", "(?:gnu )?lgpl"),
+    "gpl-2.0": ("gpl|gplv2|gpl2", "(?:gnu )?gpl ?(?:version |v ?)?2(?: 0)?(?: only| or later)?"),
+    "gpl-3.0": ("gpl|gplv3|gpl3", "(?:gnu )?gpl ?(?:version |v ?)?3(?: 0)?(?: only| or later)?"),
+    "gpl": ("gpl", "(?:gnu )?gpl"),
+    "bsd-2-clause": ("bsd", "bsd 2 clause"),
+    "bsd-3-clause": ("bsd", "bsd 3 clause"),
+    "mpl-2.0": ("mpl|mplv2", "mpl ?(?:version |v ?)?2 0"),
+    "mpl-1.1": ("mpl|mplv1", "mpl ?(?:version |v ?)?1 1"),
+    "mpl": ("mpl", "mpl"),
+    "epl-2.0": ("epl|eplv2", "epl ?(?:version |v ?)?2 0"),
+    "epl-1.0": ("epl|eplv1", "epl ?(?:version |v ?)?1 0"),
+    "epl": ("epl", "epl"),
+    "eupl": ("eupl", "eupl(?: 1 \\d)?"),
+    "boost": ("bsl", "bsl 1 0"),
+    "ofl": ("ofl", "ofl(?: 1 \\d)?"),
+    "odbl": ("odbl", "odbl(?: 1 0)?"),
+    "cc-by-nc-sa": ("cc", "cc by nc sa(?: \\d \\d)?"),
+    "cc-by-nc-nd": ("cc", "cc by nc nd(?: \\d \\d)?"),
+    "cc-by-sa": ("cc", "cc by sa(?: \\d \\d)?"),
+    "cc-by-nc": ("cc", "cc by nc(?: \\d \\d)?"),
+    "cc-by-nd": ("cc", "cc by nd(?: \\d \\d)?"),
+    "cc-by": ("cc", "cc by(?: \\d \\d)?"),
+}
+
 # What a statement looks like around a license's name, with its strength from 0 to 1; the first has the highest priority.
 FORMS = {
     "(?:licensed|released|distributed|available|provided|published) (?:under|subject to) (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?": 1.0,
@@ -77,10 +111,14 @@ SELF_EVIDENT = 0.5
 
 def rules() -> list[tuple[str, str, str, int, float]]:
     """(label, keyword, pattern, priority, strength) of every rule, in order of priority."""
-    made = []
+    made, names = [], {}
+    for label, known in LICENSES.items():
+        forms = [known, SHORT_NAMES[label]] if label in SHORT_NAMES else [known]
+        names[label] = "|".join(k for k, _ in forms), [name for _, name in forms]
     for form, strength in FORMS.items():
-        made += [(label, keyword, form.format(f"(?:{name})"), strength) for label, (keyword, name) in LICENSES.items()]
-    made += [(label, keyword, name, SELF_EVIDENT) for label, (keyword, name) in LICENSES.items() if " license" in name or " " in name]
+        made += [(label, keyword, form.format(f"(?:{'|'.join(of)})"), strength) for label, (keyword, of) in names.items()]
+    made += [(label, keyword, "|".join(name for name in of if " " in name), SELF_EVIDENT)
+             for label, (keyword, of) in names.items() if any(" " in name for name in of)]
     return [(label, keyword, rf"(?<= )(?:{pattern})(?= )", i, strength) for i, (label, keyword, pattern, strength) in enumerate(made)]
 
 
@@ -104,8 +142,9 @@ def _detections(words: Column) -> Column:
     for label, keyword, pattern, priority, strength in rules():
         by_keyword.setdefault(keyword, []).append((label, pattern, priority, strength))
     none = F.array().cast("array<struct<start:int,end:int,priority:int,label:string,strength:double>>")
-    found = [F.when(F.contains(words, F.lit(f" {keyword} ")), F.flatten(F.array(*[_spans(words, *rule) for rule in group]))).otherwise(none)
-             for keyword, group in by_keyword.items()]
+    holds = lambda keywords: reduce(lambda a, b: a | b, [F.contains(words, F.lit(f" {k} ")) for k in keywords.split("|")])
+    found = [F.when(holds(keywords), F.flatten(F.array(*[_spans(words, *rule) for rule in group]))).otherwise(none)
+             for keywords, group in by_keyword.items()]
 
     def outermost(spans: Column) -> Column:
         return F.filter(spans, lambda a: ~F.exists(spans, lambda b: (b["start"] <= a["start"]) & (b["end"] >= a["end"]) & (

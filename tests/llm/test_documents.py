@@ -105,6 +105,23 @@ def test_license_scan(spark, none):
     assert licenses.scan(none).count() == 0
 
 
+def test_short_license_names(spark):
+    lines = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc", "This work is licensed under CC BY 4.0": "cc-by", "License: CC BY-SA 3.0": "cc-by-sa",
+        "License: CC-BY-ND-4.0": "cc-by-nd", "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa", "Licensed under CC BY-NC-ND 4.0": "cc-by-nc-nd",
+        "SPDX-License-Identifier: GPL-2.0": "gpl-2.0", "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0", "License: GPLv3": "gpl-3.0",
+        "Released under the GNU GPL": "gpl", "SPDX-License-Identifier: LGPL-2.1-only": "lgpl-2.1", "License: LGPLv3": "lgpl-3.0",
+        "available under the LGPL license": "lgpl", "License: AGPL-3.0": "agpl-3.0", "licensed under the AGPL": "agpl",
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2.0", "License: MPL 1.1": "mpl-1.1", "licensed under the MPL": "mpl",
+        "SPDX-License-Identifier: EPL-2.0": "epl-2.0", "License: EPL-1.0": "epl-1.0", "licensed under the EPL": "epl",
+        "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "License: Apache 1.1": "apache-1.1", "SPDX-License-Identifier: BSD-2-Clause": "bsd-2-clause",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause", "SPDX-License-Identifier: BSL-1.0": "boost", "Licensed under the EUPL-1.2": "eupl",
+        "SPDX-License-Identifier: OFL-1.1": "ofl", "SPDX-License-Identifier: ODbL-1.0": "odbl"}
+    made = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan(made).collect()}
+    assert {line: got[i] for i, line in enumerate(lines)} == lines
+
+
 def test_language_scores(docs, none, rows):
     train = docs.where("doc_id % 2 = 0").dropDuplicates(["doc_id"])
     unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
