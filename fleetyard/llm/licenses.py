@@ -169,11 +169,9 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> Data
     last = F.greatest(*[F.when(h, _spaces(F.col("w")) - _spaces(F.substring_index("w", f" {p} ", -1)) - p.count(" ") - 2)
                         for p, h in has.items()])
     base = F.array_compact(F.array(*[F.when(h, F.lit(BASE_PHRASES[p])) for p, h in has.items()]))
-    about = reduce(lambda a, b: a | b, [F.contains("w", F.lit(k)) for k in ("licen", " reserved ", " domain ", " cc0 ", " creative commons ")])
-    none = F.array().cast("array<struct<start:int,end:int,priority:int,label:string,strength:double>>")
     seen = words.select("doc_id", F.greatest(_spaces(F.col("w")) - 1, F.lit(0)).cast("long").alias("n_words"),
                         count.cast("long").alias("n_base"), first.cast("long").alias("first_word"), last.cast("long").alias("last_word"),
-                        F.array_sort(base).alias("base"), F.when(about, _detections(F.col("w"))).otherwise(none).alias("detections"))
+                        F.array_sort(base).alias("base"), _detections(F.col("w")).alias("detections"))
     labels = F.array_sort(F.array_distinct(F.concat("base", F.col("detections.label"))))
     strongest = F.coalesce(F.array_max(F.col("detections.strength")), F.lit(0.0))
     return seen.select("doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base", ",").alias("base_labels"),

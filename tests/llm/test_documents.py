@@ -116,7 +116,8 @@ def test_short_license_names(spark):
         "SPDX-License-Identifier: EPL-2.0": "epl-2.0", "License: EPL-1.0": "epl-1.0", "licensed under the EPL": "epl",
         "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "License: Apache 1.1": "apache-1.1", "SPDX-License-Identifier: BSD-2-Clause": "bsd-2-clause",
         "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause", "SPDX-License-Identifier: BSL-1.0": "boost", "Licensed under the EUPL-1.2": "eupl",
-        "SPDX-License-Identifier: OFL-1.1": "ofl", "SPDX-License-Identifier: ODbL-1.0": "odbl"}
+        "SPDX-License-Identifier: OFL-1.1": "ofl", "SPDX-License-Identifier: ODbL-1.0": "odbl",
+        "Distributed under the 3-clause BSD": "bsd-3-clause", "Released under the MIT": "mit", "Python Software Foundation": "python"}
     made = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     got = {r["doc_id"]: r["labels"] for r in licenses.scan(made).collect()}
     assert {line: got[i] for i, line in enumerate(lines)} == lines
