@@ -161,7 +161,7 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> Data
     sorted and comma-joined; ``labels`` has those of the rules too. ``score`` is
     the strength of the best evidence. NULL and empty texts have no words.
     """
-    spaced = F.concat(F.lit(" "), F.regexp_replace(lower_ascii(F.coalesce(F.col(text), F.lit(""))), NON_WORD_RUN, " "), F.lit(" "))
+    spaced = F.concat(F.lit(" "), F.btrim(F.regexp_replace(lower_ascii(F.coalesce(F.col(text), F.lit(""))), NON_WORD_RUN, " ")), F.lit(" "))
     words = docs.select(F.col(id_column).alias("doc_id"), let(F.replace(spaced, F.lit("  "), F.lit(" ")), lambda w: w).alias("w"))
     has = {p: F.contains("w", F.lit(f" {p} ")) for p in BASE_PHRASES}
     count = reduce(lambda a, b: a + b, [F.when(h, F.regexp_count("w", F.lit(f" {p}(?= )"))).otherwise(0) for p, h in has.items()])

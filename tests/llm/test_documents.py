@@ -94,13 +94,14 @@ def test_outlier_is_rejected(spark):
 
 def test_license_scan(spark, none):
     made = [(1, "Released under the MIT License."), (2, None), (3, "mit license mit license; GNU General Public License v3"),
-            (4, "Licensed under the Apache License, Version 2.0"), (5, "smit license"), (None, "MIT\nLicense")]
+            (4, "Licensed under the Apache License, Version 2.0"), (5, "smit license"), (None, "MIT\nLicense"), (6, " \n "), (7, "?!")]
     got = {r["doc_id"]: r for r in licenses.scan(spark.createDataFrame(made, "doc_id long, text string")).collect()}
     assert (got[1]["n_words"], got[1]["n_base"], got[1]["first_word"], got[1]["labels"], got[1]["score"]) == (5, 1, 3, "mit", 1.0)
     assert (got[2]["n_words"], got[2]["n_base"], got[2]["first_word"], got[2]["labels"]) == (0, 0, None, "")
     assert (got[3]["n_base"], got[3]["first_word"], got[3]["last_word"], got[3]["base_labels"]) == (3, 0, 5, "gpl,mit")
     assert got[3]["labels"] == "gpl,gpl-3.0,mit"  # the bare name lies inside the versioned one but is a base label
     assert [d["label"] for d in got[4]["detections"]] == ["apache-2.0"]
+    assert got[6]["n_words"] == got[7]["n_words"] == 0
     assert got[5]["n_base"] == 0 and got[None]["base_labels"] == "mit"
     assert licenses.scan(none).count() == 0
 
