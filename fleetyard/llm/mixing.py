@@ -3,7 +3,8 @@
 Documents fall into cells of (source, language, topic). Iterative proportional
 fitting scales the cells' weights to each target in turn, again and again, until
 the weighted tokens meet all of them. Each document is then drawn with a
-probability in proportion to its cell's weight.
+probability in proportion to its cell's weight, up to 1; what a probability can't
+express stays in the weight of the drawn document.
 """
 
 from __future__ import annotations
@@ -86,11 +87,15 @@ def drawn(docs: DataFrame, cells: DataFrame, whole: float = 2.0, id_column: str
           **columns) -> DataFrame:
     """Add ``_weight``, ``_probability`` and ``_drawn`` (and the columns of ``placed``) to every document.
 
-    Cells of weight ``whole`` or more are kept whole, others in proportion. The
+    Cells of weight ``whole`` or more are kept whole, others in proportion.
+    ``_weight`` is the cell's weight divided by the probability: counted with it,
+    the tokens of the drawn documents meet the targets that the cells meet. The
     draw depends on the document's id and text alone, so a rerun draws the same.
     """
-    keyed = cells.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], F.col("weight").alias("_weight"))
+    keyed = cells.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], F.col("weight").alias("_cell_weight"))
     joined = placed(docs, text, **columns).join(keyed, [f"_{d}" for d in DIMENSIONS], "left")
-    chance = F.least(F.lit(1.0), F.coalesce("_weight", F.lit(0.0)) / whole)
+    chance = F.least(F.lit(1.0), F.coalesce("_cell_weight", F.lit(0.0)) / whole)
     draw = F.pmod(F.xxhash64(F.col(id_column), F.col(text)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return joined.withColumn("_probability", chance).withColumn("_drawn", draw < F.col("_probability"))
+    weight = F.when(F.col("_probability") > 0, F.col("_cell_weight") / F.col("_probability")).otherwise(0.0)
+    return (joined.withColumn("_probability", chance).withColumn("_weight", weight)
+            .withColumn("_drawn", draw < F.col("_probability")).drop("_cell_weight"))

@@ -162,6 +162,15 @@ def test_raked_weights_meet_the_targets(spark, docs, none):
     assert mixing.drawn(none, mixing.raked(none)).count() == 0
 
 
+def test_drawn_tokens_meet_the_targets(spark):
+    made = [(i, f"{i} " + "w " * 9, "en", "small" if i % 20 == 0 else "big") for i in range(8000)]
+    frame = spark.createDataFrame(made, "doc_id long, text string, lang string, source string")
+    target = spark.createDataFrame([("big", 0.5), ("small", 0.5)], "value string, share double")  # a weight of 10 for small
+    drawn = mixing.drawn(frame, mixing.raked(frame, {"source": target})).where("_drawn")
+    got = {r[0]: r[1] for r in drawn.groupBy("source").agg(F.sum(F.col("_tokens") * F.col("_weight"))).collect()}
+    assert got["small"] / sum(got.values()) == pytest.approx(0.5, abs=0.03)
+
+
 def test_models_without_labels_reject_nothing(docs, none):
     unlabelled = docs.select("text", F.lit(None).cast("int").alias("label"))
     assert toxicity.score(docs, toxicity.fit(unlabelled)).where("score > 0").count() == 0
