@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from fleetyard.llm.text import WHITE_RUN, let, white_words
 from fleetyard.session import run_dir
 
-STATS = ("x0", "x1", "x2", "x3")
+STATS = ("x0", "x1", "x2", "x3", "x4", "x5")
 # Standard deviations are taken to be this large at least, so that a group of nearly equal texts rejects no small change.
-LEAST_SPREAD = (0.30, 0.05, 0.10, 0.10)
+LEAST_SPREAD = (0.30, 0.05, 0.10, 0.10, 0.05, 0.10)
 POSITION_BITS = 24
 SLICES = 32
 
@@ -54,7 +54,7 @@ def repeated_words(words: Column) -> Column:
 
 def text_counts(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang",
                 source: str = "source") -> DataFrame:
-    """(doc_id, lang, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_marks) over whole texts."""
+    """(doc_id, lang, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_marks, n_lines) over whole texts."""
     body = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\x0c\r")) != "")
     picked = docs.select(F.col(id_column).alias("doc_id"), F.col(lang).alias("lang"), F.col(source).alias("source"),
@@ -65,7 +65,8 @@ def text_counts(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
         F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("w")).cast("long").alias("n_repeat_words"),
-        F.length(F.regexp_replace(body, r"[^!-/:-@\[-`{-~]+", "")).cast("long").alias("n_marks"))
+        F.length(F.regexp_replace(body, r"[^!-/:-@\[-`{-~]+", "")).cast("long").alias("n_marks"),
+        F.size(lines).cast("long").alias("n_lines"))
 
 
 def base_failed() -> Column:
@@ -75,7 +76,8 @@ def base_failed() -> Column:
 
 def _transformed(counts: DataFrame) -> DataFrame:
     n = F.greatest(F.col("n_words"), F.lit(1))
-    values = (F.log1p("n_words"), F.log1p(F.col("word_chars") / n), F.sqrt(F.col("n_marks") / n), F.sqrt(F.col("n_repeat_words") / n))
+    values = (F.log1p("n_words"), F.log1p(F.col("word_chars") / n), F.sqrt(F.col("n_marks") / n), F.sqrt(F.col("n_repeat_words") / n),
+              F.sqrt(F.col("n_symbols") / F.greatest("word_chars", F.lit(1))), F.sqrt(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))))
     return counts.withColumns(dict(zip(STATS, values)))
 
 
@@ -148,7 +150,7 @@ def _centres(moments: DataFrame, inflation: float) -> DataFrame:
     return moments.select("cell", *[f"m{i}" for i in range(d)], _whitening(covariance).alias("whitening"))
 
 
-def verdicts(docs: DataFrame, share: float = 0.75, tail: float = 1e-6, steps: int = 3, least_texts: int = 100, **columns) -> DataFrame:
+def verdicts(docs: DataFrame, share: float = 0.75, tail: float = 0.001, steps: int = 3, least_texts: int = 100, **columns) -> DataFrame:
     """The columns of ``text_counts`` with ``base_failed``, ``distance`` and ``kept``, one row per document.
 
     Texts that fail the base rule are left out of the estimates and not kept.

@@ -92,6 +92,14 @@ def test_outlier_is_rejected(spark):
     assert [r["doc_id"] for r in found.where("NOT kept").collect()] == [999]
 
 
+def test_repeated_lines_make_an_outlier(spark):
+    lines = lambda i: [f"first{i}x{k} second{i}x{k}" for k in range(50)]
+    twice = [lines(999)[k] for k in [*range(25), *(2 * k % 25 for k in range(25))]]  # no three words in a row stand twice
+    made = [(i, "\n".join(lines(i)), "en", "s") for i in range(100, 300)] + [(999, "\n".join(twice), "en", "s")]
+    found = outliers.verdicts(spark.createDataFrame(made, "doc_id long, text string, lang string, source string"))
+    assert [r["doc_id"] for r in found.where("NOT kept").collect()] == [999]
+
+
 def test_license_scan(spark, none):
     made = [(1, "Released under the MIT License."), (2, None), (3, "mit license mit license; GNU General Public License v3"),
             (4, "Licensed under the Apache License, Version 2.0"), (5, "smit license"), (None, "MIT\nLicense"), (6, " \n "), (7, "?!")]
