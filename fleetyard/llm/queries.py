@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fleetyard.llm import (decontamination, language_scores, licenses, line_dedup, mixing, near_duplicates, outliers, quality,
-                           toxicity, urls)
+from fleetyard.llm import (alignment, decontamination, language_scores, licenses, line_dedup, mixing, near_duplicates, outliers, phrases,
+                           quality, toxicity, urls, warc)
 from fleetyard.llm.text import plain_words, remainder
 from fleetyard.session import run_dir
 
@@ -103,3 +105,28 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return counted.join(found, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What WARC archives of all pages hold when they are read back: pages with the same content refer to one of them."""
+    pages, archives = _table(spark, folder, "pages"), run_dir(spark, "archives")
+    warc.write(pages.select(F.col("page_id").alias("id"), F.col("url").alias("uri"), F.col("html").alias("payload")), archives)
+    id_type = pages.schema["page_id"].dataType
+    return warc.read(spark, archives, payloads=False).select(
+        F.col("record_id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"), "intact")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece vocabulary line up in each document.
+
+    The environment variable TOKENIZER_DIR names the folder of both files, on every machine.
+    """
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = alignment.weighed(_table(spark, folder, "documents"), *files)
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
