@@ -10,8 +10,10 @@ inner point of that longer phrase, and is merged into it before anything is scor
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fleetyard.llm.text import lower_ascii
@@ -19,35 +21,56 @@ from fleetyard.session import run_dir
 
 PIECE_END = r"[.,;:!?\x0A-\x0D]"
 SPACES = r"[\x20\x09]+"
+ROWS_HELD = 1 << 21
 
 
 def edges(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 3) -> DataFrame:
-    """(lang, phrase, words, n): how often each sequence of ``longest`` words occurs within a piece.
+    """(lang, node, next, n): how often each sequence of ``longest`` words occurs within a piece, as a node and the word after it.
 
-    Every word starts one sequence. Near a piece's end it is shorter; these rows
-    are the corrections that the counts of shorter sequences need.
+    Every word starts one sequence. Near a piece's end it is shorter and has no
+    next word; these rows are the corrections that shorter sequences need. Tasks
+    add up their own rows first. Then a node's rows go to one partition, where
+    they stay for all that is counted by node.
     """
     pieces = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                          F.explode(F.split(lower_ascii(F.col(text)), PIECE_END)).alias("piece"))
     # A one-element explode keeps the optimizer from pasting the split into each use.
     split = pieces.select("lang", F.explode(F.array(F.array_remove(F.split("piece", SPACES), ""))).alias("w")).where(F.size("w") > 0)
-    shifted = [F.slice("w", i + 1, F.size("w")) for i in range(longest)]
-    sequences = split.select("lang", F.explode(F.arrays_zip(*[s.alias(f"w{i}") for i, s in enumerate(shifted)])).alias("s"))
-    names = sequences.schema["s"].dataType.names
-    parts = [F.col(f"s.{name}") for name in names]
-    words = sum((p.isNotNull().cast("int") for p in parts[1:]), F.lit(1))
-    return (sequences.select("lang", F.concat_ws(" ", *parts).alias("phrase"), words.alias("words"))
-            .groupBy("lang", "phrase", "words").agg(F.count("*").alias("n")))
+    sequences = split.select("lang", F.explode(F.arrays_zip(*[F.slice("w", i + 1, F.size("w")).alias(f"w{i}") for i in range(longest)])).alias("s"))
+    *lead, last = [F.col("s").getField(name) for name in sequences.schema["s"].dataType.names]
+
+    def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sums() -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(held).group_by(["lang", "node", "next"], use_threads=False).aggregate([([], "count_all")])
+            yield from table.rename_columns(["lang", "node", "next", "n"]).to_batches(max_chunksize=10_000)
+
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= ROWS_HELD:
+                yield from sums()
+                held, rows = [], 0
+        if held:
+            yield from sums()
+
+    return (sequences.select("lang", F.concat_ws(" ", *lead).alias("node"), last.alias("next"))
+            .mapInArrow(added_up, "lang string, node string, next string, n long")
+            .repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n")))
 
 
 def counts(edge_counts: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
     """(lang, phrase, words, n) of every word, and of longer sequences that occur ``least`` times."""
-    flow, found = edge_counts, []
-    for words in range(longest, 0, -1):
-        if words < longest:
-            flow = (flow.groupBy("lang", F.substring_index("phrase", " ", words).alias("phrase"), F.least("words", F.lit(words)).alias("words"))
-                    .agg(F.sum("n").alias("n")))
-        found.append(flow.where((F.col("words") == words) & ((F.col("n") >= least) | F.lit(words == 1))))
+
+    def frequent(frame: DataFrame, words: int, fits: Column) -> DataFrame:
+        # One product: a plain condition on a key would be moved towards the scan, and each length would shuffle all edges for itself.
+        return frame.where(F.col("n") * F.coalesce(fits.cast("int"), F.lit(0)) >= (least if words > 1 else 1)).select("lang", "phrase", F.lit(words).alias("words"), "n")
+
+    found = [frequent(edge_counts.withColumn("phrase", F.concat_ws(" ", "node", "next")), longest, F.col("next").isNotNull())]
+    flow = edge_counts.groupBy("lang", F.col("node").alias("phrase")).agg(F.sum("n").alias("n"))
+    for words in range(longest - 1, 0, -1):
+        found.append(frequent(flow, words, F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) == words - 1))
+        flow = flow.groupBy("lang", F.substring_index("phrase", " ", words - 1).alias("phrase")).agg(F.sum("n").alias("n"))
     return reduce(DataFrame.unionByName, found)
 
 
