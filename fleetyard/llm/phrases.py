@@ -25,12 +25,12 @@ ROWS_HELD = 1 << 21
 
 
 def edges(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 3) -> DataFrame:
-    """(lang, node, next, n): how often each sequence of ``longest`` words occurs within a piece, as a node and the word after it.
+    """(lang, node, next, n): occurrences within a piece of sequences of ``longest`` words, as a node and the word after it.
 
     Every word starts one sequence. Near a piece's end it is shorter and has no
-    next word; these rows are the corrections that shorter sequences need. Tasks
-    add up their own rows first. Then a node's rows go to one partition, where
-    they stay for all that is counted by node.
+    next word; these rows are the corrections that shorter sequences need. Each
+    task adds up its own rows, so an edge has one or a few rows per task. A node's
+    rows are in one partition, so whatever is counted by node needs no shuffle.
     """
     pieces = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                          F.explode(F.split(lower_ascii(F.col(text)), PIECE_END)).alias("piece"))
@@ -56,7 +56,7 @@ def edges(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int
 
     return (sequences.select("lang", F.concat_ws(" ", *lead).alias("node"), last.alias("next"))
             .mapInArrow(added_up, "lang string, node string, next string, n long")
-            .repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n")))
+            .repartition("lang", "node"))
 
 
 def counts(edge_counts: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -66,11 +66,14 @@ def counts(edge_counts: DataFrame, longest: int = 3, least: int = 10) -> DataFra
         # One product: a plain condition on a key would be moved towards the scan, and each length would shuffle all edges for itself.
         return frame.where(F.col("n") * F.coalesce(fits.cast("int"), F.lit(0)) >= (least if words > 1 else 1)).select("lang", "phrase", F.lit(words).alias("words"), "n")
 
-    found = [frequent(edge_counts.withColumn("phrase", F.concat_ws(" ", "node", "next")), longest, F.col("next").isNotNull())]
-    flow = edge_counts.groupBy("lang", F.col("node").alias("phrase")).agg(F.sum("n").alias("n"))
+    whole = edge_counts.groupBy("lang", "node", "next").agg(F.sum("n").alias("n")).withColumn("phrase", F.concat_ws(" ", "node", "next"))
+    found = [frequent(whole, longest, F.col("next").isNotNull())]
+    # Both sums read ``next``, so every length reads the same shuffled rows.
+    onwards, ends = (F.sum(F.when(F.col("next").isNull() == end, F.col("n")).otherwise(0)) for end in (False, True))
     for words in range(longest - 1, 0, -1):
+        start = F.col("node") if words == longest - 1 else F.substring_index("node", " ", words)
+        flow = edge_counts.groupBy("lang", start.alias("phrase")).agg((onwards + ends).alias("n"))
         found.append(frequent(flow, words, F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) == words - 1))
-        flow = flow.groupBy("lang", F.substring_index("phrase", " ", words - 1).alias("phrase")).agg(F.sum("n").alias("n"))
     return reduce(DataFrame.unionByName, found)
 
 
