@@ -6,21 +6,19 @@ Krichevsky-Trofimov estimate turns such counts into probabilities. Context-tree
 weighting mixes the estimates of all depths, each weighted by how well it
 predicted the corpus against its longer contexts.
 
-All contexts of the corpus count, however rare. They are kept in tables with a
-row per context and decision, one table per depth: one aggregate per depth gives
-the weights from the longest contexts up, one join per depth the mixture from the
-shortest down. Texts are scored in slices; each slice fetches the probabilities
-of its own distinct (context, next byte) pairs.
+All contexts of the corpus count, however rare. They are kept in a table with a
+row per context and next byte. Contexts that end in the same three bytes are
+weighed together by one task; what they leave for shorter contexts is small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log, pi
+from math import log, pi
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from fleetyard.session import run_dir, ship_package
 
@@ -74,96 +72,125 @@ def counted(docs: DataFrame, text: str = "text", depth: int = 5) -> DataFrame:
             .groupBy("gram").agg(F.sum("n").alias("n")))
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series after seven steps up; exact to about 1e-11 for x >= 0.5."""
-    steps, y = x, x + 7
-    for i in range(1, 7):
-        steps = steps * (x + i)
-    return (y - 0.5) * F.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(steps)
+    steps, y = np.prod([x + i for i in range(7)], axis=0), x + 7
+    return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5) - 1 / (1680 * y ** 7) - np.log(steps)
 
 
-def _decisions(gram: Column) -> Column:
-    """The eight decisions of a gram's last byte: (at, one), with the context and the bits before the decision in ``at``."""
-    context, byte = F.shiftleft(F.shiftright(gram, 8), 8), gram.bitwiseAND(255)
-    return F.array(*[F.struct(context.bitwiseOR(F.shiftright(byte, 8 - k).bitwiseOR(1 << k)).alias("at"),
-                              F.shiftright(byte, 7 - k).bitwiseAND(1).alias("one")) for k in range(8)])
+def _decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight decisions of each gram's last byte: the context with the bits before a decision, and the bit decided."""
+    byte = grams[:, None] & 255
+    k = np.arange(8)
+    return (grams[:, None] >> 8 << 8) | byte >> (8 - k) | 1 << k, byte >> (7 - k) & 1
 
 
-def log_probabilities(grams: DataFrame, depth: int = 5) -> DataFrame:
-    """(gram, log): log10 of the probability of each gram's last byte after the bytes before it.
+class _Levels:
+    """Weights of a set of decisions in contexts of ``longest`` down to ``shortest`` bytes.
+
+    ``rest`` holds what contexts of one byte less need: (at, all, ones, below),
+    where ``below`` is the log probability that the longer contexts gave.
+    """
+
+    def __init__(self, at: np.ndarray, total: np.ndarray, ones: np.ndarray, below: np.ndarray | None, longest: int, shortest: int):
+        self.levels = []
+        for length in range(longest, shortest - 1, -1):
+            own = _log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5) - _log_gamma(total + 1) - log(pi)
+            # How much of the weight stays with this context, and the log probability it gives with all longer ones.
+            stay = np.ones(len(at)) if below is None else np.exp(-np.logaddexp(0, below - own))
+            mixed = own if below is None else np.logaddexp(own, below) - log(2)
+            shorter, up = np.unique(at & (1 << 8 * length) - 1, return_inverse=True)
+            self.levels.append((stay, (ones + 0.5) / (total + 1), up))
+            at, total, ones, below = shorter, np.bincount(up, total), np.bincount(up, ones), np.bincount(up, mixed)
+        self.rest = at, total, ones, below
+
+    def chances(self, chance: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of a 1 for each decision, and the weight left for longer contexts, given both for ``rest``."""
+        for stay, here, up in reversed(self.levels):
+            chance, left = chance[up] + left[up] * stay * here, left[up] * (1 - stay)
+        return chance, left
+
+
+def log_probabilities(grams: DataFrame, depth: int = 5, bucket_rows: int = 500_000) -> DataFrame:
+    """(gram, n, log): log10 of the probability of each gram's last byte after the bytes before it.
 
     ``grams`` has each (gram, n) once. Those with an ``n`` of 0 teach nothing and
-    only ask for their probability.
+    only ask for their probability. Grams with the same last three context bytes,
+    2^24 at most, are worked out together, in buckets of about ``bucket_rows``. The
+    sums for shorter contexts have a row per decision after two bytes, and are few
+    enough for one machine however large the corpus is.
     """
-    spark, folder = grams.sparkSession, run_dir(grams.sparkSession, "context-tree")
+    near = min(depth, 3)
+    buckets = grams.count() // bucket_rows + 1
+    suffix = F.shiftright("gram", 8).bitwiseAND((1 << 8 * near) - 1)
+    placed = grams.select("gram", "n", F.pmod(F.xxhash64(suffix), F.lit(buckets)).alias("bucket"))
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    def levels(part: pd.DataFrame) -> tuple[_Levels, np.ndarray, np.ndarray]:
+        at, one = _decisions(part["gram"].to_numpy())
+        nodes, where = np.unique(at, return_inverse=True)
+        n = np.repeat(part["n"].to_numpy(), 8)
+        return _Levels(nodes, np.bincount(where.ravel(), n), np.bincount(where.ravel(), n * one.ravel()), None, depth, near), where.reshape(at.shape), one
+
+    def sums(part: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("at", "total", "ones", "below"), levels(part)[0].rest)))
+
+    rows = (placed.groupBy("bucket").applyInPandas(sums, "at long, total double, ones double, below double")
+            .groupBy("at").agg(*[F.sum(c).alias(c) for c in ("total", "ones", "below")]).toPandas().sort_values("at"))
+    short = _Levels(*(rows[c].to_numpy() for c in ("at", "total", "ones", "below")), near - 1, 0)
+    sent = grams.sparkSession.sparkContext.broadcast((rows["at"].to_numpy(), *short.chances(np.zeros(1), np.ones(1))))
+
+    def logs(part: pd.DataFrame) -> pd.DataFrame:
+        known, chance, left = sent.value
+        own, where, one = levels(part)
+        place = np.searchsorted(known, own.rest[0])
+        ones = own.chances(chance[place], left[place])[0][where]
+        return part[["gram", "n"]].assign(log=np.log10(np.where(one == 1, ones, 1 - ones)).sum(axis=1))
 
-    single = grams.select("n", F.explode(_decisions(F.col("gram"))).alias("d")).select("d.*", "n")
-    sums = single.groupBy("at").agg(F.sum("n").cast("double").alias("all"), F.sum(F.col("n") * F.col("one")).cast("double").alias("ones"),
-                                    F.lit(0.0).alias("below"))
-    levels = []
-    for d in range(depth, -1, -1):
-        own = (_log_gamma(F.col("ones") + 0.5) + _log_gamma(F.col("all") - F.col("ones") + 0.5) - _log_gamma(F.col("all") + 1) - log(pi))
-        level = sums.withColumn("own", own)
-        if d == depth:
-            level = level.withColumns({"total": F.col("own"), "stay": F.lit(1.0)})
-        else:
-            # own / (own + below) of the probabilities, from their logarithms.
-            level = level.withColumn("apart", F.col("below") - F.col("own")).withColumns({
-                "total": F.greatest("own", "below") + F.log1p(F.exp(-F.abs("apart"))) - log(2), "stay": 1 / (1 + F.exp("apart"))})
-        level = stored(level.select("at", "all", "ones", "total", "stay"), f"depth={d}")
-        levels.append(level)
-        shorter = F.col("at").bitwiseAND((1 << 8 * d) - 1)  # without the oldest byte
-        sums = level.groupBy(shorter.alias("at")).agg(F.sum("all").alias("all"), F.sum("ones").alias("ones"), F.sum("total").alias("below"))
-
-    # The chance of a 1 so far, and the weight left for longer contexts.
-    mixed = None
-    for d, level in enumerate(reversed(levels)):
-        here = level.select("at", "stay", ((F.col("ones") + 0.5) / (F.col("all") + 1)).alias("chance"))
-        if mixed is None:
-            mixed = here.select("at", (F.col("stay") * F.col("chance")).alias("p"), (1 - F.col("stay")).alias("left"))
-            continue
-        above = mixed.withColumnRenamed("at", "short")
-        mixed = here.withColumn("short", F.col("at").bitwiseAND((1 << 8 * d) - 1)).join(above, "short").select(
-            "at", (F.col("p") + F.col("left") * F.col("stay") * F.col("chance")).alias("p"), (F.col("left") * (1 - F.col("stay"))).alias("left"))
-    asked = grams.select("gram", F.explode(_decisions(F.col("gram"))).alias("d")).select("gram", "d.*")
-    chance = F.when(F.col("one") == 1, F.col("p")).otherwise(1 - F.col("p"))
-    return asked.join(mixed, "at").groupBy("gram").agg(F.sum(F.log10(chance)).alias("log"))
+    return placed.groupBy("bucket").applyInPandas(logs, "gram long, n long, log double")
 
 
 def scores(docs: DataFrame, train: DataFrame, id_column: str = "doc_id", text: str = "text", depth: int = 5,
-           slice_bytes: int = 1 << 24) -> DataFrame:
+           frequent: int = 1 << 20) -> DataFrame:
     """(id, score): log10 of the probability of each text, its end included, after learning from all of ``train``.
 
-    ``slice_bytes`` is about how much text one task holds at a time. Without
-    texts to learn from every byte is equally likely.
+    Up to ``frequent`` of the commonest grams are looked up in memory, all others
+    by a join. Without texts to learn from every byte is equally likely. Rows that
+    repeat an id are added up.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "context-scores")
     ship_package(spark)
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    grams = stored(counted(train, text, depth), "grams")
+    logs = stored(log_probabilities(grams, depth), "logs")
+    # Counts by their number of binary digits: few rows, enough to see down to which count all grams fit.
+    digits = logs.groupBy(F.floor(F.log2("n")).alias("digits")).count().orderBy(F.desc("digits")).toPandas()
+    fitting = digits["digits"][digits["count"].cumsum() <= frequent]
+    common = logs.where(F.col("n") >= (2 ** int(fitting.min()) if len(fitting) else 1 << 62)).select("gram", "log").toPandas().sort_values("gram")
+    sent = spark.sparkContext.broadcast((common["gram"].to_numpy(), common["log"].to_numpy()))
+
+    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, values = (np.append(x, -1) for x in sent.value)  # a last entry that no gram equals
+        for batch in batches:
+            texts = [encoded(t) for t in batch["text"]]
+            for a, b in text_slices(texts):
+                code = coded(texts[a:b], depth)
+                lengths = [len(t) + 1 for t in texts[a:b]]
+                place = np.searchsorted(known[:-1], code)
+                hit, ids = known[place] == code, batch["id"].to_numpy()[a:b]
+                each = np.add.reduceat(np.where(hit, values[place], 0.0), np.cumsum([0, *lengths[:-1]]))
+                yield pd.DataFrame({"id": ids, "gram": -1 - np.arange(b - a), "times": 0, "score": each})
+                if not hit.all():
+                    rare = pd.DataFrame({"id": np.repeat(ids, lengths)[~hit], "gram": code[~hit]})
+                    yield rare.groupby(["id", "gram"]).size().rename("times").reset_index().assign(score=0.0)
+
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sliced = texts.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(ceil((size + 1) / slice_bytes))).cast("int"))
-
-    def distinct(part: pd.DataFrame) -> pd.DataFrame:
-        bodies = [encoded(t) for t in part["text"]]
-        found = np.unique(np.concatenate([np.unique(coded(bodies[a:b], depth)) for a, b in text_slices(bodies)]))
-        return pd.DataFrame({"slice": part["slice"].iloc[0], "gram": found})
-
-    def added_up(part: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        known = known.sort_values("gram")
-        grams, logs, bodies, out = known["gram"].to_numpy(), known["log"].to_numpy(), [encoded(t) for t in part["text"]], []
-        for a, b in text_slices(bodies):
-            each = logs[np.searchsorted(grams, coded(bodies[a:b], depth))]
-            out.append(np.add.reduceat(each, np.cumsum([0] + [len(t) + 1 for t in bodies[a:b - 1]])))
-        return pd.DataFrame({"id": part["id"], "score": np.concatenate(out)})
-
-    sliced.groupBy("slice").applyInPandas(distinct, "slice int, gram long").write.option("compression", "zstd").parquet(f"{folder}/asked")
-    asked = spark.read.parquet(f"{folder}/asked")
-    both = counted(train, text, depth).unionByName(asked.select("gram", F.lit(0).cast("long").alias("n")))
-    both.groupBy("gram").agg(F.sum("n").alias("n")).write.option("compression", "zstd").parquet(f"{folder}/grams")
-    log_probabilities(spark.read.parquet(f"{folder}/grams"), depth).write.parquet(f"{folder}/logs")
-    fetched = asked.join(spark.read.parquet(f"{folder}/logs"), "gram")
-    return sliced.groupBy("slice").cogroup(fetched.groupBy("slice")).applyInPandas(added_up, "id long, score double")
+    found = stored(texts.mapInPandas(per_batch, "id long, gram long, times long, score double"), "found")
+    rare = found.where("times > 0")
+    new = rare.select("gram").distinct().join(grams, "gram", "left_anti").withColumn("n", F.lit(0).cast("long"))
+    more = log_probabilities(stored(grams.unionByName(new), "all-grams"), depth).select("gram", "log")
+    return (found.where("times = 0").select("id", "score").unionByName(rare.join(more, "gram").select("id", (F.col("times") * F.col("log")).alias("score")))
+            .groupBy("id").agg(F.sum("score").alias("score")))

@@ -135,7 +135,7 @@ def test_short_license_names(spark):
 def test_language_scores(docs, none, rows):
     train = docs.where("doc_id % 2 = 0").dropDuplicates(["doc_id"])
     unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    got = {r["doc_id"]: r for r in language_scores.scores(unique, train, frequent=20, slice_bytes=50_000).collect()}
+    got = {r["doc_id"]: r for r in language_scores.scores(unique, train, frequent=20).collect()}
     want = brute.word_scores(rows, [t for i, t in rows if i % 2 == 0])
     for i, (n, known, total, base) in want.items():
         assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (n, known, total)

@@ -74,6 +74,15 @@ def test_rare_contexts_count_however_many_there_are(spark):
     assert per_letter > -1  # letters drawn evenly, without their context, have -1.41
 
 
+def test_grams_outside_the_memory_table_score_the_same(spark):
+    texts = ["the cat sat on the mat", "the dog sat", None, "", "unseen words here", "Ünïcode " * 30]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    train = docs.where("doc_id < 2")
+    by_join, by_memory = ({r["id"]: r["score"] for r in context_tree.scores(docs, train, frequent=n).collect()} for n in (0, 1 << 20))
+    assert by_join.keys() == by_memory.keys() == set(range(len(texts)))
+    assert all(abs(by_join[i] - by_memory[i]) < 1e-9 for i in by_join)
+
+
 def test_cuckoo_filter_adds_finds_and_removes():
     keys = np.random.default_rng(1).integers(-2**63, 2**63 - 1, 3000)
     found = CuckooFilter.sized(len(keys))
