@@ -150,7 +150,7 @@ def log_probabilities(grams: DataFrame, depth: int = 5, bucket_rows: int = 500_0
 
 
 def scores(docs: DataFrame, train: DataFrame, id_column: str = "doc_id", text: str = "text", depth: int = 5,
-           frequent: int = 1 << 18) -> DataFrame:
+           frequent: int = 1 << 19) -> DataFrame:
     """(id, score): log10 of the probability of each text, its end included, after learning from all of ``train``.
 
     Up to ``frequent`` of the commonest grams are looked up in memory, all others
