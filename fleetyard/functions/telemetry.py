@@ -92,8 +92,17 @@ def is_object(payload: Column, parsed: Column) -> Column:
 
 def is_text(payload: Column, field: str) -> Column:
     """True when the field of the payload's object is a JSON string, not a number that would parse as one."""
+    return _json_type(payload, field) == "STRING"
+
+
+def is_text_list(payload: Column, field: str) -> Column:
+    """True when the field of the payload's object is a list of JSON strings."""
+    return _json_type(payload, field) == "ARRAY<STRING>"
+
+
+def _json_type(payload: Column, field: str) -> Column:
     value = F.try_variant_get(F.try_parse_json(payload), f"$.{field}", "variant")
-    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+    return F.coalesce(F.schema_of_variant(value), F.lit(""))
 
 
 def event_time(text: Column) -> Column:

@@ -62,3 +62,47 @@ def difference_alarm(metrics: DataFrame, left: str, right: str, periods: int = 2
     state = (F.when(F.col("not_ready").isNull(), F.lit("INSUFFICIENT_DATA"))
              .when(run, F.lit("ALARM")).otherwise(F.lit("OK")))
     return joined.select(*keys, _start(seconds), "total", "ready", "not_ready", state.alias("state"))
+
+
+CPU_METRICS = ["node_cpu_utilization", "pod_cpu_utilization"]
+NODES, READY = "cluster_node_count", "node_status_condition_ready"
+
+
+def period_sums(metrics: DataFrame, seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """(cluster_name, metric_name, period, samples, total): sums that can be added up over parts of the samples."""
+    return (metrics.where(F.col("metric_name").isin(*CPU_METRICS, NODES, READY))
+            .groupBy("cluster_name", "metric_name", period_index(F.col("ts"), seconds).alias("period"))
+            .agg(F.count("value").alias("samples"), F.sum("value").alias("total")))
+
+
+def _judged(sums: DataFrame, newest: int | None, threshold: float) -> DataFrame:
+    """(cluster_name, alarm, period, last, level, silent, alarming) for every period from an alarm's first sample to its last, or to ``newest``."""
+    alarm = F.when(F.col("metric_name").isin(*CPU_METRICS), F.col("metric_name")).otherwise("node_not_ready")
+    total = lambda metric: F.sum(F.when(F.col("metric_name") == metric, F.col("total")))
+    level = F.when(F.col("alarm") == "node_not_ready", total(NODES) - total(READY)).otherwise(F.sum("total") / F.sum("samples"))
+    named = sums.withColumn("alarm", alarm)
+    levels = named.groupBy("cluster_name", "alarm", "period").agg(level.alias("level"), F.sum("samples").alias("samples"))
+    last = F.max("period") if newest is None else F.lit(newest)
+    spans = named.groupBy("cluster_name", "alarm").agg(F.min("period").alias("first"), last.alias("last"))
+    grid = spans.select("cluster_name", "alarm", "last", F.explode(F.sequence("first", "last")).alias("period"))
+    before = F.lag("level").over(Window.partitionBy("cluster_name", "alarm").orderBy("period"))
+    alarming = F.when(F.col("alarm") == "node_not_ready", F.coalesce((F.col("level") > 0) & (before > 0), F.lit(False))).otherwise(
+        F.coalesce(F.col("level") >= threshold, F.lit(True)))
+    return (grid.join(levels, ["cluster_name", "alarm", "period"], "left")
+            .withColumns({"silent": F.coalesce("samples", F.lit(0)) == 0, "alarming": alarming}))
+
+
+def incidents(sums: DataFrame, newest: int | None = None, threshold: float = 60.0, seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """Longest unbroken runs of alarming periods, from ``period_sums`` with one row per period.
+
+    CPU alarms go off at an average of ``threshold`` or more and in silence, the
+    node alarm when nodes weren't ready in this period and the one before.
+    """
+    at = lambda period: F.timestamp_micros(period * F.lit(seconds * 1_000_000))
+    order = Window.partitionBy("cluster_name", "alarm").orderBy("period")
+    runs = _judged(sums, newest, threshold).where("alarming").withColumn("run", F.col("period") - F.row_number().over(order))
+    found = runs.groupBy("cluster_name", "alarm", "last", "run").agg(
+        F.min("period").alias("from"), F.max("period").alias("to"), F.count("*").alias("periods"),
+        F.count_if("silent").alias("silent_periods"), F.max("level").alias("peak"))
+    return found.select("cluster_name", "alarm", at(F.col("from")).alias("opened_at"),
+                        F.when(F.col("to") < F.col("last"), at(F.col("to") + 1)).alias("closed_at"), "periods", "silent_periods", "peak")

@@ -37,6 +37,21 @@ def haul_job_mart(fact_job: DataFrame, dim_job: DataFrame, dim_vehicle: DataFram
     return joined.select(*cols)
 
 
+def haul_job_changes(fact_job: DataFrame, dim_job: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
+    """(load_date, mart columns, copies_change) from source rows with the days ``load_date`` to ``until`` in which they are current."""
+    f, j, v = fact_job.alias("f"), dim_job.alias("j"), dim_vehicle.alias("v")
+    start, end = (pick(*[F.col(f"{t}.{c}") for t in "fjv"]) for pick, c in ((F.greatest, "load_date"), (F.least, "until")))
+    joined = (f.join(j, F.col("f.jobid") == F.col("j.jobid")).join(v, F.col("f.vehiclekey") == F.col("v.vehiclekey"))
+              .withColumns({"start": start, "end": end}).where("end IS NULL OR start < end"))
+    owner = dict(customersitename="j", routeno="j", driver="j", registrationno="v")
+    mart = [F.col("f.jobid").alias("jobid"), *[F.col(f"{owner.get(c, 'f')}.{c}").alias(c) for c in HAUL_JOB_COLUMNS]]
+    events = joined.select(*mart, F.explode(F.array(F.struct(F.col("start").alias("load_date"), F.lit(1).alias("n")),
+                                                    F.struct(F.col("end").alias("load_date"), F.lit(-1).alias("n")))).alias("e"))
+    names = ["load_date", "jobid", *HAUL_JOB_COLUMNS]
+    return (events.select("e.*", "jobid", *HAUL_JOB_COLUMNS).where("load_date IS NOT NULL")
+            .groupBy(*names).agg(F.sum("n").alias("copies_change")).where("copies_change != 0"))
+
+
 def _route_join(fact_route: DataFrame, dim_date: DataFrame, dim_route: DataFrame) -> DataFrame:
     f, d, r = fact_route.alias("f"), dim_date.alias("d"), dim_route.alias("r")
     return (f.join(d, F.col("f.routedatekey") == F.col("d.datekey"), "inner")

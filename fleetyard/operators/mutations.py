@@ -35,7 +35,8 @@ OUTPUT_SCHEMA = ("kind string, id string, seq long, op string, title string, con
 def apply_mutations(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(state, rejected) from a log of (id, seq, op, fields map<string,string>, expected_version, direction).
 
-    ``seq`` orders each id's commands (unique within an id).
+    ``seq`` orders each id's commands; a command delivered again has the same one
+    and counts once.
     """
     ship_package(log.sparkSession)
     cols = command_columns(log)
@@ -46,6 +47,12 @@ def apply_mutations(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return state, rejected
 
 
+def commands(stored: DataFrame) -> DataFrame:
+    """The stored command log (record_id, seq, op, fields as a JSON object, ...) in the form that is replayed."""
+    return stored.select(F.col("record_id").alias("id"), "seq", "op", F.from_json("fields", "map<string,string>").alias("fields"),
+                         F.col("expected_version").cast("long").alias("expected_version"), "direction")
+
+
 def _clean(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 
@@ -101,6 +108,8 @@ def _replay(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         for row in batch.itertuples(index=False):
             if last_seq is not None and row.seq < last_seq:
                 raise ValueError("commands of a record reached the replay out of order")
+            if row.seq == last_seq:
+                continue  # delivered again
             last_seq = row.seq
             given, expected = command_values(row)
             record, reason = apply_command(record, row.op, given, expected, row.direction)

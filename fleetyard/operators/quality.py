@@ -59,10 +59,8 @@ def drop_empty_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def drop_empty_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
-    """Keep rows with at least one non-blank value among the columns not ignored."""
+    """Keep rows with at least one non-blank value among the columns not ignored; without such columns no row has one."""
     tested = [c for c in df.columns if c not in set(ignore)]
-    if not tested:
-        return df
     any_value = F.lit(False)
     for c in tested:
         any_value = any_value | ~is_blank(df, c)

@@ -225,7 +225,7 @@ def diagnostic_codes(messages: DataFrame) -> DataFrame:
                           "payload", tm.DIAGNOSTIC_SCHEMA, "__j")
     j = F.col("__j")
     ok = (tm.is_object(F.col("payload"), j) & j["VIN"].isNotNull() & j["dtc"].isNotNull()
-          & tm.is_text(F.col("payload"), "VIN"))
+          & tm.is_text(F.col("payload"), "VIN") & tm.is_text_list(F.col("payload"), "dtc"))
     codes = (rows.filter(ok)
              .select("msg_id", j["VIN"].alias("VIN"), F.try_to_timestamp(j["timestamp"]).alias("ts"),
                      F.explode(F.array_distinct(j["dtc"])).alias("code"))

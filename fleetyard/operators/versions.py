@@ -32,6 +32,17 @@ def current_rows(df: DataFrame, keys: Sequence[str], version_col: str = "load_da
             .dropDuplicates())
 
 
+def version_spans(df: DataFrame, keys: Sequence[str], version_col: str = "load_date") -> DataFrame:
+    """Distinct rows with the day from which they are current and the day (``until``) from which they no longer are.
+
+    On any day, the rows whose span holds it are what ``current_rows`` returns for
+    the versions up to that day.
+    """
+    days = F.datediff(F.col(version_col), F.lit("1970-01-01"))
+    later = Window.partitionBy(*keys).orderBy(days).rangeBetween(1, Window.unboundedFollowing)
+    return df.dropna(subset=list(keys)).dropDuplicates().withColumn("until", F.min(version_col).over(later))
+
+
 def one_current_row(df: DataFrame, keys: Sequence[str], version_col: str = "load_date") -> DataFrame:
     """Exactly one row per key: one of the rows with the greatest ``version_col``."""
     keys = list(keys)

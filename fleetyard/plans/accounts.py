@@ -143,7 +143,7 @@ def cleanse_table(spark: SparkSession, df: DataFrame, rules: cleansing.TableRule
         "timestamp timestamp, schema_name string, table_name string, data_source string, "
         "duplicate_pk_count bigint, invalid_email_count bigint, invalid_contact_count bigint, "
         "anomalies string, rows_cleansed bigint")
-    metrics.write.mode("append").parquet(f"{out}/metrics")
+    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     return {"columns": [c for c in clean.columns], "counts": counts}
 
 

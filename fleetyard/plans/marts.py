@@ -8,10 +8,11 @@ snapshot before returning it read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetyard.operators import marts, versions
 from fleetyard.session import run_dir
-from fleetyard.sinks.lake import write_snapshot
+from fleetyard.sinks.lake import write_daily, write_snapshot
 from fleetyard.sources.lake import read_table
 
 
@@ -48,6 +49,24 @@ def haul_job_mart_current(spark: SparkSession, root: str) -> DataFrame:
     return marts.haul_job_mart(facts, details, vehicles, keep_jobid=True)
 
 
+def haul_mart_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rows that each day's load adds to the current haul-job mart or takes out of it, by number of copies.
+
+    All days come from one join: a mart row exists while the spans of its three
+    source rows overlap. Changes are stored per day and the resulting mart beside
+    them; a day that is worked out again is replaced by the same rows.
+    """
+    target = target or run_dir(spark, "haul_mart_changes")
+    spans = {t: versions.version_spans(read_table(spark, root, t), [key])
+             for t, key in (("job_facts", "jobid"), ("job_details", "jobid"), ("fleet_vehicles", "vehiclekey"))}
+    changes = marts.haul_job_changes(*spans.values())
+    write_daily(changes, f"{target}/changes", mode="overwrite")
+    stored = spark.read.schema(changes.schema).parquet(f"{target}/changes").select(*changes.columns)
+    copies = stored.groupBy(*changes.columns[1:-1]).agg(F.sum("copies_change").alias("copies")).where("copies > 0")
+    write_snapshot(copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies"), f"{target}/mart")
+    return stored
+
+
 def current_routes(spark: SparkSession, root: str) -> DataFrame:
     facts = versions.current_rows(read_table(spark, root, "route_facts"), ["routekey"])
     details = versions.current_rows(read_table(spark, root, "route_details"), ["routekey"])

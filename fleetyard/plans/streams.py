@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetyard.session import run_dir
-from fleetyard.streaming import notifications, rollup, vehicle_status
+from fleetyard.streaming import incidents, notifications, rollup, vehicle_status
 
 
 def vehicle_status_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -33,3 +33,10 @@ def job_change_notifications(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "job_change_notifications")
     notifications.run(spark, root, out)
     return notifications.outbox(spark, out)
+
+
+def alarm_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Alarm incidents per cluster after streaming every metric sample."""
+    out = run_dir(spark, "alarm_incidents")
+    incidents.run(spark, root, out)
+    return incidents.incidents(spark, out)

@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, GreaterThan, InputPartition
 
 from fleetyard.session import ship_package
 
@@ -56,6 +56,8 @@ class _Pages(InputPartition):
 
 
 class _PagedReader(DataSourceReader):
+    since = None
+
     def __init__(self, fetch, schema, page_size, max_rows, partitions):
         self.fetch, self.schema, self.page_size = fetch, schema, page_size
         self.max_rows, self.n = max_rows, partitions
@@ -63,11 +65,14 @@ class _PagedReader(DataSourceReader):
     def partitions(self):
         return [_Pages(i, self.n) for i in range(self.n)]
 
+    def _page(self, offset: int) -> list:
+        return self.fetch(offset, self.page_size)
+
     def read(self, partition: _Pages) -> Iterator[tuple]:
         page = partition.index
         while True:
             offset = page * self.page_size
-            items = self.fetch(offset, self.page_size) or []
+            items = self._page(offset) or []
             if items and offset + len(items) > self.max_rows:
                 raise RowCapExceeded(f"source holds more than {self.max_rows} rows")
             for record in items:
@@ -77,10 +82,35 @@ class _PagedReader(DataSourceReader):
             page += partition.stride
 
 
+class _ChangesReader(_PagedReader):
+    """Asks the source only for rows changed after the time that the query's filter names."""
+
+    def __init__(self, changed_at: str, *args):
+        super().__init__(*args)
+        self.changed_at = changed_at
+
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        for f in filters:
+            if isinstance(f, GreaterThan) and f.attribute == (self.changed_at,):
+                self.since = f.value if self.since is None else max(self.since, f.value)
+            else:
+                yield f
+
+    def _page(self, offset: int) -> list:
+        return self.fetch(offset, self.page_size, self.since)
+
+
 def scan_paged(spark: SparkSession, fetch: Callable[[int, int], list], schema: T.StructType | str,
-               page_size: int = PAGE_SIZE, max_rows: int = MAX_ROWS, partitions: int = 8) -> DataFrame:
-    """Rows of a paged API; ``fetch(offset, limit)`` returns one page's items (a list of dicts)."""
+               page_size: int = PAGE_SIZE, max_rows: int = MAX_ROWS, partitions: int = 8, changed_at: str | None = None) -> DataFrame:
+    """Rows of a paged API; ``fetch(offset, limit)`` returns one page's items (a list of dicts).
+
+    With ``changed_at``, the column that holds the time of a row's last change,
+    ``fetch`` takes that time as a third argument: a filter for later changes is
+    left to the source (None: all rows), which then sends no unchanged row.
+    """
     ship_package(spark)
+    if changed_at:
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     row_schema = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
 
     class PagedSource(DataSource):
@@ -92,7 +122,8 @@ def scan_paged(spark: SparkSession, fetch: Callable[[int, int], list], schema: T
             return row_schema
 
         def reader(self, schema):
-            return _PagedReader(fetch, row_schema, page_size, max_rows, partitions)
+            given = fetch, row_schema, page_size, max_rows, partitions
+            return _ChangesReader(changed_at, *given) if changed_at else _PagedReader(*given)
 
     spark.dataSource.register(PagedSource)
     return spark.read.format("fleetyard_paged").load()

@@ -37,7 +37,7 @@ def walker(delay: pd.Timedelta) -> Callable:
                 if closed is not None and r.timestamp <= closed:
                     out.append((key[0], r.timestamp, r.latitude, r.longitude, r.accuracy, None, "dropped"))
                     continue
-                received = (pd.isna(r.received_at), r.received_at, str(r.msg_id))
+                received = (pd.isna(r.received_at), r.received_at, r.msg_id)
                 if r.timestamp not in held or received < held[r.timestamp][0]:
                     held[r.timestamp] = (received, (r.latitude, r.longitude, r.accuracy))
                     since = r.timestamp if since is None else min(since, r.timestamp)

@@ -47,3 +47,18 @@ def test_json_document_over_several_lines(spark, scratch):
     assert [r["a"] for r in files.scan_json(spark, folder, "items", multi_line=True).collect()] == [1, 2]
     with pytest.raises(Exception):
         files.scan_json(spark, folder, "items").collect()
+
+
+def test_fault_codes_must_be_text(spark):
+    from fleetyard.operators.telemetry import diagnostic_codes
+    made = [(i, "vehicles/diagnostics", f'{{"VIN": "v", "timestamp": "2026-03-02T00:00:00Z", "dtc": {codes}}}')
+            for i, codes in enumerate(['["P1", "P1"]', "[8]", '["P1", 8]', "[]", '"P1"'])]
+    got = diagnostic_codes(spark.createDataFrame(made, "msg_id long, topic string, payload string")).collect()
+    assert [(r["code"], r["messages"]) for r in got] == [("P1", 1)]
+
+
+def test_broken_item_line_is_an_error(spark, scratch):
+    from fleetyard.sources.files import scan_items
+    spark.createDataFrame([('{"id": {"S": "a"}}',), ('{"id": ',)], "value string").write.text(f"{scratch}/items")
+    with pytest.raises(Exception, match="(?i)malformed|parse"):
+        scan_items(spark, f"{scratch}/items").collect()
