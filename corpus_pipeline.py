@@ -45,9 +45,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics come near their target shares; adds ``weight``."""
+    """Draw documents so that sources, languages and topics come near their target shares; ``mix_weight`` is new, or replaced."""
     drawn = mixing.drawn(docs, mixing.raked(docs)).where("_drawn")
-    return drawn.select(*docs.columns, F.col("_weight").alias("mix_weight"))
+    return drawn.select(*[c for c in docs.columns if c != "mix_weight"], F.col("_weight").alias("mix_weight"))
 
 
 STAGES = [

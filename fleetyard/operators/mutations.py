@@ -11,8 +11,10 @@ Commands per record id, in sequence order:
   its version matches; removes the record.
 
 Anything else, or a failed check, rejects the command. Each step depends on
-the previous ones, so each id is folded in order by a grouped Pandas function
-that receives its commands in Arrow batches (never the whole log at once).
+the previous ones, but an ``add`` overwrites whatever was before it. A record's
+history is therefore cut at its adds; the pieces are folded in order by a grouped
+Pandas function, on as many tasks as there are pieces, and the last one leaves the
+record. A piece's commands come in Arrow batches, never all at once.
 """
 
 from __future__ import annotations
@@ -23,13 +25,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetyard.operators.telemetry import by_key_in_order
+from fleetyard.operators.sequence import offset_bucket, with_running_count
 from fleetyard.session import ship_package
 
 FIELDS = ["title", "content", "author", "url"]
 
 OUTPUT_SCHEMA = ("kind string, id string, seq long, op string, title string, content string, author string, "
-                 "url string, ups long, downs long, version long, reason string")
+                 "url string, ups long, downs long, version long, reason string, piece long")
+PIECE_BUCKET = 100_000
 
 
 def apply_mutations(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -39,10 +42,13 @@ def apply_mutations(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     and counts once.
     """
     ship_package(log.sparkSession)
-    cols = command_columns(log)
-    ordered = by_key_in_order(cols, "id", "seq")
-    out = ordered.groupBy("id").applyInPandas(_replay, schema=OUTPUT_SCHEMA)
-    state = out.filter(F.col("kind") == "state").select("id", *FIELDS, "ups", "downs", "version")
+    pieces = with_running_count(command_columns(log), ["id"], ["seq"], offset_bucket(F.col("seq"), PIECE_BUCKET), F.col("op") == "add", "piece")
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # an explicit count, as small inputs take time too
+    ordered = pieces.repartition(tasks, "id", "piece").sortWithinPartitions("id", "piece", "seq")
+    out = ordered.groupBy("id", "piece").applyInPandas(_replay, schema=OUTPUT_SCHEMA)
+    record = [*FIELDS, "ups", "downs", "version"]
+    last = out.filter(F.col("kind") == "state").groupBy("id").agg(F.max_by(F.struct(*record), "piece").alias("r"))
+    state = last.filter(F.col("r.version").isNotNull()).select("id", *[F.col("r")[c].alias(c) for c in record])
     rejected = out.filter(F.col("kind") == "rejected").select("id", "seq", "op", "reason")
     return state, rejected
 
@@ -116,8 +122,8 @@ def _replay(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             if reason:
                 rejected.append((row.id, row.seq, row.op, reason))
         if rejected:
-            yield _frame([("rejected", rid, seq, op, None, None, None, None, None, None, None, reason)
+            yield _frame([("rejected", rid, seq, op, None, None, None, None, None, None, None, reason, None)
                           for rid, seq, op, reason in rejected])
-    if record is not None:
-        yield _frame([("state", key[0], None, None, *[record[f] for f in FIELDS],
-                       record["ups"], record["downs"], record["version"], None)])
+    # A piece that ends with a deleted record still has a row, or an earlier piece would speak for the record.
+    values = [record[f] for f in [*FIELDS, "ups", "downs", "version"]] if record else [None] * (len(FIELDS) + 3)
+    yield _frame([("state", key[0], None, None, *values, None, key[1])])

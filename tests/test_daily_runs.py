@@ -92,6 +92,25 @@ def test_silence_and_late_samples(spark, scratch):
     assert (found["node_cpu_utilization"]["periods"], found["node_cpu_utilization"]["silent_periods"]) == (2, 2)
 
 
+def test_history_of_a_busy_record_is_cut_at_its_adds(spark):
+    import random
+
+    from fleetyard.operators import mutations
+    rng = random.Random(4)
+    log = [(rng.choice("aaab"), i, rng.choice(["add", "vote", "vote", "update", "delete"]), {"title": f"t{i}"}, rng.randint(1, 3), "UP")
+           for i in range(600)] + [("a", 600, "add", {}, None, None), ("a", 601, "delete", {}, None, None)]
+    want, rejected = {}, 0
+    for id_, _, op, fields, expected, direction in log:
+        given = {k: fields.get(k) for k in (mutations.FIELDS if op == "add" else fields)}
+        want[id_], reason = mutations.apply_command(want.get(id_), op, given, expected, direction)
+        rejected += reason is not None
+    schema = "id string, seq long, op string, fields map<string,string>, expected_version long, direction string"
+    state, refused = mutations.apply_mutations(spark.createDataFrame(log, schema))
+    assert {r["id"]: (r["title"], r["ups"], r["version"]) for r in state.collect()} == {
+        k: (v["title"], v["ups"], v["version"]) for k, v in want.items() if v}
+    assert refused.count() == rejected > 0 and want["a"] is None
+
+
 def test_command_delivered_again_counts_once(spark, odd):
     log = spark.createDataFrame([("x", 1, "add", "{}", None, None), ("x", 2, "vote", None, None, "UP"), ("x", 2, "vote", None, None, "UP")],
                                 "record_id string, seq long, op string, fields string, expected_version long, direction string")
