@@ -21,28 +21,30 @@ from fleetyard.session import run_dir
 
 PIECE_END = r"[.,;:!?\x0A-\x0D]"
 SPACES = r"[\x20\x09]+"
-ROWS_HELD = 1 << 21
+ROWS_HELD = 1 << 22
+PLACES = 1 << 20
 
 
 def edges(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 3) -> DataFrame:
-    """(lang, node, next, n): occurrences within a piece of sequences of ``longest`` words, as a node and the word after it.
+    """(lang, place, phrase, n): occurrences within a piece of sequences of ``longest`` words.
 
-    Every word starts one sequence. Near a piece's end it is shorter and has no
-    next word; these rows are the corrections that shorter sequences need. Each
-    task adds up its own rows, so an edge has one or a few rows per task. A node's
-    rows are in one partition, so whatever is counted by node needs no shuffle.
+    Every word starts one sequence. Near a piece's end it is shorter; these rows
+    are the corrections that shorter sequences need. Each task adds up its own
+    rows, so an edge has one or a few rows per task. ``place`` is a hash of the edge's
+    first node. Rows of one place are in one partition, so whatever is counted by
+    edge or by node needs no further shuffle.
     """
     pieces = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                          F.explode(F.split(lower_ascii(F.col(text)), PIECE_END)).alias("piece"))
     # A one-element explode keeps the optimizer from pasting the split into each use.
     split = pieces.select("lang", F.explode(F.array(F.array_remove(F.split("piece", SPACES), ""))).alias("w")).where(F.size("w") > 0)
     sequences = split.select("lang", F.explode(F.arrays_zip(*[F.slice("w", i + 1, F.size("w")).alias(f"w{i}") for i in range(longest)])).alias("s"))
-    *lead, last = [F.col("s").getField(name) for name in sequences.schema["s"].dataType.names]
+    words = [F.col("s").getField(name) for name in sequences.schema["s"].dataType.names]
 
     def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sums() -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(held).group_by(["lang", "node", "next"], use_threads=False).aggregate([([], "count_all")])
-            yield from table.rename_columns(["lang", "node", "next", "n"]).to_batches(max_chunksize=10_000)
+            table = pa.Table.from_batches(held).group_by(["lang", "place", "phrase"], use_threads=False).aggregate([([], "count_all")])
+            yield from table.rename_columns(["lang", "place", "phrase", "n"]).to_batches(max_chunksize=10_000)
 
         held, rows = [], 0
         for batch in batches:
@@ -54,26 +56,22 @@ def edges(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int
         if held:
             yield from sums()
 
-    return (sequences.select("lang", F.concat_ws(" ", *lead).alias("node"), last.alias("next"))
-            .mapInArrow(added_up, "lang string, node string, next string, n long")
-            .repartition("lang", "node"))
+    place = F.pmod(F.hash("lang", *words[:-1]), F.lit(PLACES))
+    return (sequences.select("lang", place.alias("place"), F.concat_ws(" ", *words).alias("phrase"))
+            .mapInArrow(added_up, "lang string, place int, phrase string, n long").repartition("place"))
 
 
 def counts(edge_counts: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
     """(lang, phrase, words, n) of every word, and of longer sequences that occur ``least`` times."""
-
-    def frequent(frame: DataFrame, words: int, fits: Column) -> DataFrame:
+    found = []
+    for words in range(longest, 0, -1):
+        # An edge or a node stays in its place; shorter sequences start nodes of many places.
+        keys = ["lang", "place"] if words >= longest - 1 and words > 1 else ["lang"]
+        flow = edge_counts.groupBy(*keys, F.substring_index("phrase", " ", words).alias("phrase")).agg(F.sum("n").alias("n"))
+        fits = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) == words - 1
         # One product: a plain condition on a key would be moved towards the scan, and each length would shuffle all edges for itself.
-        return frame.where(F.col("n") * F.coalesce(fits.cast("int"), F.lit(0)) >= (least if words > 1 else 1)).select("lang", "phrase", F.lit(words).alias("words"), "n")
-
-    whole = edge_counts.groupBy("lang", "node", "next").agg(F.sum("n").alias("n")).withColumn("phrase", F.concat_ws(" ", "node", "next"))
-    found = [frequent(whole, longest, F.col("next").isNotNull())]
-    # Both sums read ``next``, so every length reads the same shuffled rows.
-    onwards, ends = (F.sum(F.when(F.col("next").isNull() == end, F.col("n")).otherwise(0)) for end in (False, True))
-    for words in range(longest - 1, 0, -1):
-        start = F.col("node") if words == longest - 1 else F.substring_index("node", " ", words)
-        flow = edge_counts.groupBy("lang", start.alias("phrase")).agg((onwards + ends).alias("n"))
-        found.append(frequent(flow, words, F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) == words - 1))
+        kept = flow.where(F.col("n") * F.coalesce(fits.cast("int"), F.lit(0)) >= (least if words > 1 else 1))
+        found.append(kept.select("lang", "phrase", F.lit(words).alias("words"), "n"))
     return reduce(DataFrame.unionByName, found)
 
 
