@@ -44,7 +44,7 @@ def edges(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int
     def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sums() -> Iterator[pa.RecordBatch]:
             table = pa.Table.from_batches(held).group_by(["lang", "place", "phrase"], use_threads=False).aggregate([([], "count_all")])
-            yield from table.rename_columns(["lang", "place", "phrase", "n"]).to_batches(max_chunksize=10_000)
+            yield from table.sort_by("place").rename_columns(["lang", "place", "phrase", "n"]).to_batches(max_chunksize=10_000)
 
         held, rows = [], 0
         for batch in batches:
