@@ -85,3 +85,25 @@ def upsert_by_key(target: DataFrame | None, updates: DataFrame, keys: Sequence[s
         cond = part if cond is None else cond & part
     kept = target.join(incoming, cond, "left_anti")
     return kept.unionByName(updates, allowMissingColumns=True)
+
+
+def version_history(daily: DataFrame, days: DataFrame, key: str, day: str, compared: Sequence[str]) -> DataFrame:
+    """When each version of a record held, from full extracts: (key, version_no, valid_from, valid_to, changed_columns).
+
+    ``daily`` has at most one row per key and day; ``days`` lists every extract
+    day, also those on which a record is absent. A version lasts while the
+    record is in each extract with equal ``compared`` columns, NULLs being equal. It
+    ends on the next extract day, or is still open with a NULL. The columns
+    that differ from the day before are named; a record that was absent then has none.
+    """
+    # One row per extract day: small enough to be numbered in one task.
+    in_order = Window.orderBy(day)
+    calendar = days.select(day).distinct().select(day, F.row_number().over(in_order).alias("__no"), F.lead(day).over(in_order).alias("__next"))
+    history = Window.partitionBy(key).orderBy(day)
+    seen = daily.select(key, day, *compared).join(calendar, day).withColumn("__before", F.lag(F.struct("__no", *compared)).over(history))
+    follows = F.coalesce(F.col("__before.__no") == F.col("__no") - 1, F.lit(False))
+    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("__before")[c]), F.lit(c)) for c in sorted(compared)]))
+    marked = seen.withColumn("changed_columns", F.when(follows, differing).otherwise(F.array().cast("array<string>")))
+    starts = (~follows | (F.size("changed_columns") > 0)).cast("long")
+    return (marked.withColumn("version_no", F.sum(starts).over(history)).groupBy(key, "version_no")
+            .agg(F.min(day).alias("valid_from"), F.max_by("__next", day).alias("valid_to"), F.min_by("changed_columns", day).alias("changed_columns")))

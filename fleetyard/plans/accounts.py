@@ -13,7 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetyard.functions.values import BLANK_SENTINELS, string_columns, trim_unicode
 from fleetyard.operators import cleansing, ingest, quality
+from fleetyard.operators.versions import version_history
 from fleetyard.plans import ingest as runs
 from fleetyard.session import run_dir
 from fleetyard.sinks.lake import write_daily, write_quarantine
@@ -56,6 +58,26 @@ def account_new_rows(spark: SparkSession, root: str) -> DataFrame:
     return ingest.new_rows(latest, ledger).select("account_id", "status", "modified_at", "row_hash")
 
 
+VERSIONED = ["account_name", "contact_email", "billing_email", "phone", "mobile", "address_line", "city", "postcode", "status", "credit_limit"]
+
+
+def account_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Version history of the accounts, deletions included.
+
+    Stray white space and case make no version. Of rows that share an account
+    and a day, the one with the smallest fingerprint counts.
+    """
+    df = hashed_accounts(spark, root)
+    texts = [c for c in VERSIONED if c in string_columns(df)]
+    plain = df.select(DAY, "row_hash", trim_unicode(F.col("account_id")).alias("account_id"), *[
+        F.lower(trim_unicode(F.col(c))).alias(c) if c in texts else F.col(c) for c in VERSIONED])
+    filled = plain.select(DAY, "row_hash", "account_id", *[
+        F.when(~F.col(c).isin(*BLANK_SENTINELS), F.col(c)).alias(c) if c in texts else F.col(c) for c in VERSIONED])
+    chosen = F.min(F.struct("row_hash", *VERSIONED)).alias("chosen")
+    daily = filled.filter(~F.col("account_id").isin(*BLANK_SENTINELS)).groupBy("account_id", DAY).agg(chosen).select("account_id", DAY, "chosen.*")
+    return version_history(daily, accounts(spark, root), "account_id", DAY, VERSIONED)
+
+
 def account_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Every row of the newest extract; an empty table raises."""
     return scan_latest(accounts(spark, root), DAY)
@@ -411,3 +433,22 @@ FROM account_snapshots a
 WHERE (SELECT max(modified_at) FROM account_snapshots b WHERE b.snapshot_date < a.snapshot_date) IS NULL
    OR modified_at > (SELECT max(modified_at) FROM account_snapshots b WHERE b.snapshot_date < a.snapshot_date)
 """
+
+_EDGE_SPACE = "[\\s\\p{Z}\\x{0B}\\x{85}]+"
+_TRIMMED = f"regexp_replace({{c}}, '^{_EDGE_SPACE}|{_EDGE_SPACE}$', '', 'g')"
+_PLAIN = ", ".join(c if c == "credit_limit" else f"CASE WHEN lower({_TRIMMED.replace('{c}', c)}) NOT IN ('', 'null') THEN lower({_TRIMMED.replace('{c}', c)}) END AS {c}"
+                   for c in VERSIONED)
+_CHANGED = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in sorted(VERSIONED))
+ACCOUNT_VERSIONS_SQL = f"""
+WITH days AS (SELECT snapshot_date AS day, lag(snapshot_date) OVER w AS before, lead(snapshot_date) OVER w AS following
+              FROM (SELECT DISTINCT snapshot_date FROM account_snapshots) WINDOW w AS (ORDER BY snapshot_date)),
+plain AS (SELECT snapshot_date AS day, {_TRIMMED.replace('{c}', 'account_id')} AS id, {_sql_hash(_ACCOUNT_COLUMNS)} AS row_hash, {_PLAIN}
+          FROM account_snapshots),
+daily AS (SELECT * FROM plain WHERE id NOT IN ('', 'null') QUALIFY row_number() OVER (PARTITION BY id, day ORDER BY row_hash) = 1),
+compared AS (SELECT a.id, a.day, following, b.id IS NULL AS absent, list_filter([{_CHANGED}], lambda c: c IS NOT NULL) AS changed
+             FROM daily a JOIN days USING (day) LEFT JOIN daily b ON b.id = a.id AND b.day = days.before),
+numbered AS (SELECT *, sum(CASE WHEN absent OR len(changed) > 0 THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY day) AS version_no FROM compared)
+SELECT id AS account_id, CAST(version_no AS BIGINT) AS version_no, min(day) AS valid_from, last(following ORDER BY day) AS valid_to,
+       CASE WHEN first(absent ORDER BY day) THEN [] ELSE first(changed ORDER BY day) END AS changed_columns
+FROM numbered GROUP BY id, version_no
+"""

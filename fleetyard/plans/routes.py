@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetyard.operators import grid
 from fleetyard.operators import telemetry as tel
 from fleetyard.operators.versions import current_rows
 from fleetyard.plans import telemetry as tp
@@ -46,9 +47,7 @@ def route_lift_punctuality(spark: SparkSession, root: str) -> DataFrame:
     zones = read_table(spark, root, "yard_zones").select("yard", "latitude", "longitude", "radius_m").dropna().distinct()
     after = (_positions(tp.readings(spark, root)).join(_by_day(routes, F.col("last_lift"), until), ["vin", "day"])
              .filter((F.col("timestamp") >= F.col("last_lift")) & (F.col("timestamp") < until)))
-    away = tel.haversine(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude"), tel.EARTH_RADIUS_M)
-    arrivals = (after.join(zones, "yard").filter(away <= F.col("radius_m"))
-                .groupBy(*LIFTS, "yard").agg(F.min("timestamp").alias("arrived_at")))
+    arrivals = grid.within(after, zones, on=["yard"]).groupBy(*LIFTS, "yard").agg(F.min("timestamp").alias("arrived_at"))
 
     def minutes(since: str) -> Column:
         return (F.unix_micros("arrived_at") - F.unix_micros(since)) / 60_000_000

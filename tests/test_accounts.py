@@ -19,6 +19,7 @@ CASES = [
     (acc.account_quarantine, acc.ACCOUNT_QUARANTINE_SQL),
     (acc.account_anomaly_metrics, acc.ACCOUNT_ANOMALY_METRICS_SQL),
     (acc.account_run_counts, acc.ACCOUNT_RUN_COUNTS_SQL),
+    (acc.account_versions, acc.ACCOUNT_VERSIONS_SQL),
 ]
 
 
@@ -136,3 +137,16 @@ def test_cleansing_a_grown_table_again(spark, sf0001, scratch):
         acc.run_cleanse_accounts(spark, root, out=f"{scratch}/out")
         acc.run_cleanse_accounts(spark, root, out=f"{scratch}/fresh-{run}")
         assert stored(f"{scratch}/out") == stored(f"{scratch}/fresh-{run}")
+
+
+def test_versions_end_on_absence_and_ignore_case_and_space(spark, scratch):
+    day = "2026-03-0{}".format
+    names = [(day(1), "a ", "Ann"), (day(2), "a", " ANN\u00a0"), (day(3), "b", "Bo"), (day(4), "a", "Ann"), (day(5), "a", "Anna"), (day(5), "null", "x")]
+    rows = [(d, i, n, "null") for d, i, n in names]
+    missing = ["CAST(NULL AS STRING) AS " + c for c in acc.VERSIONED if c not in ("account_name", "city", "credit_limit")]
+    spark.createDataFrame(rows, "day string, account_id string, account_name string, city string").selectExpr(
+        "CAST(day AS DATE) AS snapshot_date", "account_id", "account_name", "city", "CAST(1 AS DECIMAL(18, 2)) AS credit_limit",
+        *missing).write.parquet(f"{scratch}/account_snapshots.parquet")
+    found = acc.account_versions(spark, scratch).orderBy("account_id", "version_no").collect()
+    assert [(r.account_id, r.version_no, str(r.valid_from), str(r.valid_to), r.changed_columns) for r in found] == [
+        ("a", 1, day(1), day(3), []), ("a", 2, day(4), day(5), []), ("a", 3, day(5), "None", ["account_name"]), ("b", 1, day(3), day(4), [])]
