@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetyard.operators import sequence
 from fleetyard.operators import telemetry as tel
+from fleetyard.operators.jitter import filter_jitter
 from fleetyard.operators.versions import current_rows, one_current_row
 from fleetyard.session import run_dir
 from fleetyard.sources.lake import read_table
@@ -141,7 +142,7 @@ def telemetry_topic_routing(spark: SparkSession, root: str, out: str | None = No
 
 def position_jitter_filter(spark: SparkSession, root: str) -> DataFrame:
     """Readings kept by the accuracy-based jitter filter."""
-    return tel.filter_jitter(deduped(spark, root))
+    return filter_jitter(deduped(spark, root))
 
 
 def route_distance_vs_telemetry(spark: SparkSession, root: str) -> DataFrame:
