@@ -1,10 +1,10 @@
 """Collocations: word sequences that occur together far more often than apart.
 
 Texts form a weighted de Bruijn graph. An edge is a sequence of ``longest`` words
-and joins two nodes, its first and its last ``longest - 1`` words. Only edges are
-counted in the texts. Every other count follows from them: a shorter sequence
-occurs as often as edges leave it, plus the times that a piece of text ends with
-it. A node through which most of the flow takes one and the same edge is but an
+and joins two nodes, its first and its last ``longest - 1`` words. Only edges and
+single words are counted in the texts. Every other count follows from the edges: a
+shorter sequence occurs as often as edges leave it, plus the times that a piece of
+text ends with it. A node through which most of the flow takes one and the same edge is but an
 inner point of that longer phrase, and is merged into it before anything is scored.
 """
 
@@ -13,66 +13,133 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from fleetyard.llm.text import lower_ascii
+from fleetyard.llm.text import UPPER
 from fleetyard.session import run_dir
 
-PIECE_END = r"[.,;:!?\x0A-\x0D]"
-SPACES = r"[\x20\x09]+"
-ROWS_HELD = 1 << 22
-PLACES = 1 << 20
+# What each byte of a text is: part of a word (0), a space between words (1) or the end of a piece (2). Bytes of other characters are in words.
+KINDS = bytes(2 if byte in b".,;:!?\n\v\f\r" else byte in b" \t" for byte in range(256))
+LOWER = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
+BYTES_HELD = 1 << 23
+BATCH = 10_000
+
+
+def numbered(texts: pa.Table) -> tuple[pa.DictionaryArray, pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """Languages and words of some texts, each of which ends with a line feed; then each word's language and piece, by number."""
+    column, langs = texts["text"].combine_chunks(), texts["lang"].combine_chunks().dictionary_encode()
+    bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    text = column.buffers()[2].slice(bounds[0], bounds[-1] - bounds[0]).to_pybytes()
+    kinds = np.frombuffer(text.translate(KINDS), np.uint8)
+    turns = np.flatnonzero(np.diff(kinds == 0, prepend=False)).astype(np.int32)
+    starts = turns[::2].copy()
+    offsets = np.append(0, np.cumsum(turns[1::2] - starts, dtype=np.int32)).astype(np.int32)
+    letters = np.frombuffer(text.translate(LOWER), np.uint8)[kinds == 0]
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
+    piece = np.searchsorted(np.flatnonzero(kinds == 2).astype(np.int32), starts).astype(np.int32)
+    return langs, words, np.repeat(langs.indices.to_numpy(), np.diff(np.searchsorted(starts, bounds - bounds[0]))), piece
+
+
+def added_up(texts: pa.Table, longest: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``edges`` for some texts.
+
+    Words are numbered, so only numbers are compared and counted; each different sequence is spelled out once.
+    """
+    langs, words, lang, piece = numbered(texts)
+    none = len(words.dictionary)
+    columns = [words.indices.to_numpy()]
+    for i in range(1, longest):
+        following = np.full(len(piece), none, np.int32)
+        following[:-i] = np.where(piece[i:] == piece[:-i], columns[0][i:], none)
+        columns.append(following)
+    names = ["lang", *(f"w{i}" for i in range(longest))]
+    several = pa.table([lang, *columns], names).filter(pa.array(columns[1] != none))
+    single = pa.table([lang, columns[0]], names[:2])
+    del columns, piece
+    sums = [t.group_by(t.column_names, use_threads=False).aggregate([([], "count_all")]) for t in (several, single)]
+    del several, single
+    lang, *columns, n = (np.concatenate([t[name].to_numpy() if name in t.column_names else np.full(len(t), none, np.int32) for t in sums])
+                         for name in (*names, "count_all"))
+
+    # Neighbours with the same beginning make the shuffled rows compress better.
+    order = np.argsort(columns[0].astype(np.int64) * (none + 1) + columns[1])
+    spelled = pa.concat_arrays([words.dictionary, pa.nulls(1, pa.string())])
+    for rows in (order[i:i + BATCH] for i in range(0, len(order), BATCH)):
+        phrase = pc.binary_join_element_wise(*(spelled.take(pa.array(numbers[rows])) for numbers in columns), " ", null_handling="skip")
+        yield pa.record_batch([langs.dictionary.take(pa.array(lang[rows])), phrase, pa.array(n[rows])], ["lang", "phrase", "n"])
 
 
 def edges(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 3) -> DataFrame:
-    """(lang, place, phrase, n): occurrences within a piece of sequences of ``longest`` words.
+    """(lang, phrase, n): occurrences within a piece of sequences of ``longest`` words, and of single words.
 
-    Every word starts one sequence. Near a piece's end it is shorter; these rows
-    are the corrections that shorter sequences need. Each task adds up its own
-    rows, so an edge has one or a few rows per task. ``place`` is a hash of the edge's
-    first node. Rows of one place are in one partition, so whatever is counted by
-    edge or by node needs no further shuffle.
+    Every word but a piece's last starts one sequence. Near the piece's end it is
+    shorter; these rows are the corrections that shorter sequences need. Each task adds
+    up its own rows, so an edge has one or a few rows per task. Rows with the same first
+    two words are in one partition, and so is all that adds up to the count of an edge
+    or of its beginnings.
     """
-    pieces = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
-                         F.explode(F.split(lower_ascii(F.col(text)), PIECE_END)).alias("piece"))
-    # A one-element explode keeps the optimizer from pasting the split into each use.
-    split = pieces.select("lang", F.explode(F.array(F.array_remove(F.split("piece", SPACES), ""))).alias("w")).where(F.size("w") > 0)
-    sequences = split.select("lang", F.explode(F.arrays_zip(*[F.slice("w", i + 1, F.size("w")).alias(f"w{i}") for i in range(longest)])).alias("s"))
-    words = [F.col("s").getField(name) for name in sequences.schema["s"].dataType.names]
-
-    def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sums() -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(held).group_by(["lang", "place", "phrase"], use_threads=False).aggregate([([], "count_all")])
-            yield from table.sort_by("place").rename_columns(["lang", "place", "phrase", "n"]).to_batches(max_chunksize=10_000)
-
-        held, rows = [], 0
-        for batch in batches:
-            held.append(batch)
-            rows += batch.num_rows
-            if rows >= ROWS_HELD:
-                yield from sums()
-                held, rows = [], 0
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in (batch for batch in batches if batch.num_rows):
+            step = max(1, batch.num_rows * BYTES_HELD // (8 * batch.nbytes))
+            for part in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
+                held.append(part)
+                size += part.nbytes
+                if size >= BYTES_HELD:
+                    yield from added_up(pa.Table.from_batches(held), longest)
+                    held, size = [], 0
         if held:
-            yield from sums()
+            yield from added_up(pa.Table.from_batches(held), longest)
+
+    # No piece crosses a line's end, and batches of lines are much smaller than batches of texts.
+    lines = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.explode(F.split(F.col(text), "\n")).alias("line"))
+    return (lines.select("lang", F.concat("line", F.lit("\n")).alias("text"))
+            .mapInArrow(counted, "lang string, phrase string, n long").repartition("lang", F.substring_index("phrase", " ", 2)))
+
 
-    place = F.pmod(F.hash("lang", *words[:-1]), F.lit(PLACES))
-    return (sequences.select("lang", place.alias("place"), F.concat_ws(" ", *words).alias("phrase"))
-            .mapInArrow(added_up, "lang string, place int, phrase string, n long").repartition("place"))
+def likely(edge_counts: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
+    """(lang, words, phrase, n): partial sums of every word, and of longer sequences except those that occur less than ``least`` times.
+
+    Rows are sorted by hashes of their first two words, first three and so on, so
+    equal beginnings follow each other. A sum is dropped if it is too small and no
+    row next to it, nor the end of the batch, could hold more of the same sequence.
+    """
+    levels = range(2, longest + 1)
+    bits = 64 // len(levels)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch for batch in batches if batch.num_rows):
+            lang, key, n = batch["lang"], batch["key"].to_numpy(), batch["n"].to_numpy()
+            for words in levels:
+                phrase = batch[f"first{words}"]
+                other = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(phrase[1:], phrase[:-1]))
+                starts = np.append(0, np.flatnonzero(other.to_numpy(zero_copy_only=False)) + 1)
+                total, hashes = np.add.reduceat(n, starts), key[starts] >> bits * (longest - words)
+                apart = np.concatenate([[False], hashes[1:] != hashes[:-1], [False]])
+                kept = (total >= least) | ~(apart[1:] & apart[:-1])
+                if words == longest:
+                    kept |= pc.equal(pc.find_substring(phrase.take(pa.array(starts)), " "), -1).to_numpy(zero_copy_only=False)
+                rows = pa.array(starts[kept])
+                yield pa.record_batch([lang.take(rows), pa.array(np.full(len(rows), words, np.int32)), phrase.take(rows), pa.array(total[kept])],
+                                      ["lang", "words", "phrase", "n"])
+
+    first = [F.substring_index("phrase", " ", words) if words < longest else F.col("phrase") for words in levels]
+    key = reduce(lambda key, part: F.shiftleft(key, bits).bitwiseOR(F.hash("lang", part).cast("long").bitwiseAND(F.lit((1 << min(bits, 32)) - 1))),
+                 first, F.lit(0).cast("long"))
+    return (edge_counts.select("lang", "n", key.alias("key"), *(part.alias(f"first{words}") for words, part in zip(levels, first)))
+            .sortWithinPartitions("key").mapInArrow(sums, "lang string, words int, phrase string, n long"))
 
 
 def counts(edge_counts: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
     """(lang, phrase, words, n) of every word, and of longer sequences that occur ``least`` times."""
-    found = []
-    for words in range(longest, 0, -1):
-        # An edge or a node stays in its place; shorter sequences start nodes of many places.
-        keys = ["lang", "place"] if words >= longest - 1 and words > 1 else ["lang"]
-        flow = edge_counts.groupBy(*keys, F.substring_index("phrase", " ", words).alias("phrase")).agg(F.sum("n").alias("n"))
-        fits = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) == words - 1
-        # One product: a plain condition on a key would be moved towards the scan, and each length would shuffle all edges for itself.
-        kept = flow.where(F.col("n") * F.coalesce(fits.cast("int"), F.lit(0)) >= (least if words > 1 else 1))
-        found.append(kept.select("lang", "phrase", F.lit(words).alias("words"), "n"))
-    return reduce(DataFrame.unionByName, found)
+    flow = likely(edge_counts, longest, least).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    size = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1
+    # Beginnings that are shorter than asked for were counted with their own length; single words come with the edges.
+    return (flow.where(((size == F.col("words")) & (F.col("n") >= least)) | ((size == 1) & (F.col("words") == longest)))
+            .select("lang", "phrase", size.alias("words"), "n"))
 
 
 def merged(counted: DataFrame, percent: int = 50) -> DataFrame:

@@ -119,14 +119,14 @@ def test_large_groups_are_linked_by_distinct_ids(monkeypatch):
     assert [x.tolist() for x in alignment.links(a, b, *cuts)] == usual and sum(usual[1]) == 13
 
 
-def plain_phrases(docs, least, top):
+def plain_phrases(docs, least, top, longest=3):
     seen, total = defaultdict(Counter), Counter()
     for _, text, lang in docs:
         low = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
         for piece in re.split("[.,;:!?\x0A-\x0D]", low):
             w = re.findall("[^\x20\x09]+", piece)
             total[lang or "und"] += len(w)
-            seen[lang or "und"].update(tuple(w[i:i + k]) for k in (1, 2, 3) for i in range(len(w) - k + 1))
+            seen[lang or "und"].update(tuple(w[i:i + k]) for k in range(1, longest + 1) for i in range(len(w) - k + 1))
     out = []
     for lang, f in seen.items():
         found, within = [], Counter()
@@ -149,6 +149,29 @@ def test_phrases(spark, words, least, top):
     assert phrases.collocations(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("longest, rows", [(2, 3), (3, 1), (3, 7), (4, 5)])
+def test_phrases_of_other_lengths_and_from_small_batches(spark, words, longest, rows, monkeypatch):
+    monkeypatch.setattr(phrases, "BATCH", rows)
+    monkeypatch.setattr(phrases, "BYTES_HELD", 2_000)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    try:
+        got = phrases.collocations(spark.createDataFrame(words, "doc_id long, text string, lang string"), longest=longest, least=3)
+        assert sorted(map(tuple, got.collect())) == plain_phrases(words, 3, 2000, longest)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+
+
+def test_rare_sequences_are_dropped_before_sums_are_shuffled(spark):
+    docs = [(i, f"new york x{i} y{i} z{i}", "en") for i in range(200)]
+    edges = phrases.edges(spark.createDataFrame(docs, "doc_id long, text string, lang string").coalesce(1)).coalesce(1)
+    sums = phrases.likely(edges).collect()
+    assert edges.count() == 200 * 4 + 602
+    assert ("en", 2, "new york", 200) in map(tuple, sums)
+    # Besides this pair, only the ends of a batch may leave some.
+    assert sum(" " in row["phrase"] for row in sums) <= 1 + 4
+
+
 def test_affinity_is_exact_beyond_64_bits(spark):
     a, l, r = 3 * 10**12 + 1, 4 * 10**12 + 7, 5 * 10**12 + 3
     row = spark.createDataFrame([(a, l, r)], "a long, l long, r long").select(phrases.affinity("a", "l", "r")).first()
