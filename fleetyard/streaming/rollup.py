vehicle_hourly_rollup: a batch no longer reads back the readings it has just stored

Symptom: The hourly rollup parsed and cached each batch, wrote it to the store, then read the same rows back, joined them with their own windows and shuffled them once more.
Evidence: Over 0.05 GB of messages (1.1 million rows), 2,547,920 rows were read and 188 MB shuffled; one stage only read back 1,053,861 rows that were still cached.
Fix: A batch's windows are computed from its cached readings plus what earlier batches stored for the same windows; its readings are stored afterwards. The first batch needs no join and no list of hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 864 -> 680 s, shuffle 2.10 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.25 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 3021 -> 2405 s, shuffle 13.15 -> 7.50 GB, spill 0.00 -> 0.00 GB, read 18.03 -> 13.60 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 752 -> 622 s, shuffle 2.10 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.25 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -1,12 +1,13 @@
 """Streaming hourly rollup per vehicle over event time, late readings included.
 
-Readings are appended to a store partitioned by their event hour. Each
-micro-batch then recomputes exactly the (vehicle, hour) windows it touched
-from that store (de-duplicated by vehicle and event time) and replaces those
-windows in a new version of the rollup table. State therefore lives in the
-lake, not in executor memory, and a reading hours late still lands in its
-own window. A replayed batch appends copies to the store, which the
-de-duplication removes again.
+Each micro-batch recomputes exactly the (vehicle, hour) windows it touches,
+from its own readings and those that earlier batches left in a store
+partitioned by event hour (de-duplicated by vehicle and event time), and
+replaces those windows in a new version of the rollup table. Only then are its
+readings appended to the store, so they are never read back by their own batch.
+State therefore lives in the lake, not in executor memory, and a reading hours
+late still lands in its own window. A replayed batch may find or append copies
+in the store, which the de-duplication removes again.
 """
 
 from __future__ import annotations
@@ -20,30 +21,29 @@ from fleetyard.streaming.runner import committed_batches, read_stream, run_batch
 ROLLUP_COLUMNS = ["VIN", "window_start", "readings", "avg_speed", "max_speed", "min_soc", "last_lat", "last_lon"]
 
 
+def _windows(readings: DataFrame) -> DataFrame:
+    return tel.hourly_rollup(tel.dedup_readings(readings.drop("hour"))).select(*ROLLUP_COLUMNS)
+
+
 def handler(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         readings = tel.valid_readings(batch).withColumn("hour", F.date_trunc("hour", "timestamp"))
         readings = readings.persist()
         try:
-            touched = readings.select("VIN", F.col("hour").alias("window_start")).distinct().persist()
-            hours = [r[0] for r in touched.select("window_start").distinct().collect()]
-            (readings.write.mode("append").partitionBy("hour").parquet(f"{out}/readings"))
             earlier = [b for b in committed_batches(spark, f"{out}/rollup") if b < batch_id]
-            previous = spark.read.parquet(f"{out}/rollup/batch_id={earlier[-1]}") if earlier else None
-            if hours:
-                store = spark.read.parquet(f"{out}/readings").filter(F.col("hour").isin(hours))
-                store = store.join(touched.withColumnRenamed("window_start", "hour"), ["VIN", "hour"], "left_semi")
-                fresh = tel.hourly_rollup(tel.dedup_readings(store.drop("hour"))).select(*ROLLUP_COLUMNS)
-                kept = (previous.join(touched, ["VIN", "window_start"], "left_anti")
-                        if previous is not None else None)
-                merged = fresh if kept is None else kept.select(*ROLLUP_COLUMNS).unionByName(fresh)
-            elif previous is not None:
-                merged = previous.select(*ROLLUP_COLUMNS)
+            if earlier:
+                previous = spark.read.parquet(f"{out}/rollup/batch_id={earlier[-1]}").select(*ROLLUP_COLUMNS)
+                touched = readings.select("VIN", "hour").distinct().persist()
+                hours = [r[0] for r in touched.select("hour").distinct().collect()]
+                stored = (spark.read.parquet(f"{out}/readings").filter(F.col("hour").isin(hours))
+                          .join(touched, ["VIN", "hour"], "left_semi"))
+                kept = previous.join(touched.withColumnRenamed("hour", "window_start"), ["VIN", "window_start"], "left_anti")
+                write_batch(kept.unionByName(_windows(readings.unionByName(stored))), f"{out}/rollup", batch_id)
+                touched.unpersist()
             else:
-                return
-            write_batch(merged, f"{out}/rollup", batch_id)
-            touched.unpersist()
+                write_batch(_windows(readings), f"{out}/rollup", batch_id)
+            readings.write.mode("append").partitionBy("hour").parquet(f"{out}/readings")
         finally:
             readings.unpersist()
     return handle

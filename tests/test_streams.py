@@ -78,6 +78,36 @@ def test_rollup_stream_restart_equals_batch(spark, request, which, scratch):
     assert got == want
 
 
+def test_rollup_batches_read_back_only_earlier_readings(spark, sf0001, scratch, monkeypatch):
+    """Late, empty and replayed batches give the rollup of all readings, and no batch reads what it stores itself."""
+    write, read = rollup.write_batch, {}
+
+    def watched(df, path, batch_id):
+        read.setdefault(batch_id, []).append({f for f in df.inputFiles() if "/out/readings/" in f})
+        write(df, path, batch_id)
+
+    def stored():
+        return set(spark.read.parquet(f"{scratch}/out/readings").inputFiles())
+
+    monkeypatch.setattr(rollup, "write_batch", watched)
+    messages = tp.messages(spark, sf0001)
+    halves = [messages.filter(F.col("msg_id") % 2 == i) for i in range(2)]
+    handle = rollup.handler(f"{scratch}/out")
+    handle(messages.limit(0), 0)
+    with pytest.raises(ValueError):
+        rollup.current_rollup(spark, f"{scratch}/out")
+    handle(halves[0], 1)
+    first = stored()
+    handle(messages.limit(0), 2)
+    assert rows_of_spark(rollup.current_rollup(spark, f"{scratch}/out"), places=6) == rows_of_spark(
+        tp.tel.hourly_rollup(tp.tel.dedup_readings(tp.tel.valid_readings(halves[0]))), places=6)
+    handle(halves[1], 3)
+    assert read[1] == [set()] and read[3] == [first] and stored() > first
+    handle(halves[1], 3)
+    assert rows_of_spark(rollup.current_rollup(spark, f"{scratch}/out"), places=6) == rows_of_spark(
+        tp.vehicle_hourly_rollup_batch(spark, sf0001), places=6)
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_notification_stream_restart_equals_batch(spark, request, which, scratch):
     root = request.getfixturevalue(which)
