yard_visits: a position is looked up on half as many grid levels and leaves them once

Symptom: To find its yard, each reading was shuffled once for every grid level in use, and a reading outside all yards came back once for each level too.
Evidence: Over 0.05 GB of messages, 1,038,238 readings became 3.1 million rows before the join with the zones and 2.9 million after it; the query wrote 254 MB and read 285 MB of shuffles.
Fix: Areas use every other level, and a reading without an area is kept for one level only. Cells can be twice as wide as before, so more pairs near a yard are measured, but an area still touches only a few cells.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 770 -> 686 s, shuffle 2.71 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 357 -> 285 MB; at 6 GB of input CPU 4107 -> 3494 s, shuffle 30.20 -> 16.49 GB, spill 0.16 -> 1.17 GB, read 3.23 -> 3.23 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 808 -> 661 s, shuffle 2.71 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 357 -> 285 MB.

@@ -1,9 +1,10 @@
 """Positions inside circular areas, found through a grid instead of by comparing all pairs.
 
-The sphere is cut into square cells of 360 / 2^level degrees. An area takes the
-deepest level whose cells are at least as wide as itself, so it touches at most
-a few of them whatever its size. A position looks up its own cell on each level
-in use. Only pairs that share a cell are measured.
+The sphere is cut into square cells of 360 / 2^level degrees, on even levels. An
+area takes the deepest level whose cells are at least as wide as itself, so it
+touches at most a few of them whatever its size. A position looks up its own cell
+on each level in use; with every other level left out, there are half as many
+lookups to shuffle. Only pairs that share a cell are measured.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def _placed(areas: DataFrame) -> DataFrame:
     side = F.when(F.col("__reach") >= to_pole, F.lit(180.0)).otherwise(
         F.degrees(F.asin(F.least(F.lit(1.0), F.sin(F.radians("__reach")) / F.sin(F.radians(to_pole))))) + MARGIN)
     sized = spot.withColumn("__side", side)
-    level = F.floor(F.log2(F.lit(180.0) / F.greatest("__side", "__reach")))
+    level = 2 * F.floor(F.log2(F.lit(180.0) / F.greatest("__side", "__reach")) / 2)
     sized = sized.withColumn("__level", F.greatest(F.lit(0), F.least(F.lit(DEEPEST), level)).cast("int"))
     width = F.lit(360.0) / F.pow(F.lit(2), F.col("__level"))
 
@@ -64,7 +65,7 @@ def within(points: DataFrame, areas: DataFrame, on: Sequence[str] = (), how: str
     with a negative radius hold nothing.
     """
     placed = _placed(areas)
-    # At most DEEPEST + 1 numbers, however many areas there are.
+    # At most DEEPEST / 2 + 1 numbers, however many areas there are.
     levels = sorted(r[0] for r in placed.select("__level").distinct().collect()) or [0]
     north, east = _on_sphere(F.col("lat"), F.col("lon"))
     own = [_cell(F.lit(level), F.floor(east / (360.0 / 2 ** level)), F.floor(north / (360.0 / 2 ** level))) for level in levels]
@@ -75,4 +76,7 @@ def within(points: DataFrame, areas: DataFrame, on: Sequence[str] = (), how: str
         haversine(F.col("lat"), F.col("lon"), F.col("__area_latitude"), F.col("__area_longitude"), EARTH_RADIUS_M) <= F.col("__area_radius_m"))
     for c in on:
         meets &= F.col(c) == F.col(f"__area_{c}")
-    return looked_up.join(known, meets, how).select(*points.columns, *further)
+    found = looked_up.join(known, meets, how)
+    if how == "left":  # a point outside all areas stays for one level, not for each; without a place it has no level
+        found = found.filter(F.col("__cell").isNotNull() | F.col("__at").isNull() | (F.shiftright("__at", 48) == levels[0]))
+    return found.select(*points.columns, *further)

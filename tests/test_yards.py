@@ -32,6 +32,15 @@ def test_grid_finds_the_pairs_that_comparing_all_finds(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_points_outside_all_areas_stay_and_are_not_repeated_for_each_size_of_area(spark):
+    areas = spark.createDataFrame([(i, 10.0, 10.0, 2.0 ** i) for i in range(20)], "area int, latitude double, longitude double, radius_m double")
+    points = spark.createDataFrame([("far", -60.0, 10.0), ("near", 10.0, 10.0), ("nowhere", None, None)], "id string, lat double, lon double")
+    found = [(r.id, r.area) for r in grid.within(points, areas, how="left").collect()]
+    assert found.count(("far", None)) == 1 and found.count(("near", None)) <= 1 and ("nowhere", None) in found
+    assert sorted(area for _, area in found if area is not None) == list(range(20))
+    assert grid._placed(areas).select("__level").distinct().count() <= 11
+
+
 def test_zones_of_a_yard_act_as_one_and_the_next_reading_outside_ends_a_visit(spark):
     step = math.degrees(100 / EARTH_RADIUS_M)
     at = lambda minute, metres: ("V", f"2026-03-02 10:{minute:02d}:00", metres / 100 * step, 0.0)
