yard_visits: de-duplication of readings no longer ships the order of a reading beside its values

Symptom: Removing repeated readings shuffled arrival time and message id twice for every reading, once among its values and once to order them by.
Evidence: In yard_visits over 0.05 GB of messages, this shuffle was 74 MB of the 209 MB written.
Fix: Arrival time and message id come first in one record per reading, and the smallest record is kept.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 770 -> 686 s, shuffle 2.71 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 357 -> 285 MB; at 6 GB of input CPU 4107 -> 3494 s, shuffle 30.20 -> 16.49 GB, spill 0.16 -> 1.17 GB, read 3.23 -> 3.23 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 808 -> 661 s, shuffle 2.71 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 357 -> 285 MB.

@@ -83,7 +83,7 @@ def latest_status(readings: DataFrame) -> DataFrame:
 def dedup_readings(readings: DataFrame) -> DataFrame:
     """One reading per (VIN, timestamp): the first received (then smallest msg_id), with copies."""
     value_cols = [n for n, _ in tm.NUMERIC_OUTPUTS]
-    first = F.min_by(F.struct("msg_id", "received_at", *value_cols), F.struct("received_at", "msg_id"))
+    first = F.min(F.struct("received_at", "msg_id", *value_cols))
     return (readings.groupBy("VIN", "timestamp")
             .agg(first.alias("__r"), F.count(F.lit(1)).alias("copies"))
             .select("VIN", "timestamp", "__r.msg_id", "__r.received_at", "copies",

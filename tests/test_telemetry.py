@@ -1,5 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
+from fleetyard.functions import telemetry as tm
+from fleetyard.operators import telemetry as tel
 from fleetyard.plans import telemetry as tp
 from tests.oracle import assert_same, duck
 
@@ -97,3 +100,16 @@ def test_jitter_filter_matches_brute_force(spark, request, which):
     assert set(got) == set(want)
     for k, d in want.items():
         assert (d is None and got[k] is None) or abs(got[k] - d) < 1e-6 * max(1.0, d)
+
+
+def test_first_copy_of_a_reading_is_kept_and_shuffled_without_its_order_beside_it(spark):
+    """Made-up copies: received later, at the same time, at an unknown time, and the same row twice."""
+    names = [n for n, _ in tm.NUMERIC_OUTPUTS]
+    rows = [("A", 1, 7, "2026-03-02 10:00:05"), ("A", 1, 9, "2026-03-02 10:00:01"), ("A", 1, 8, "2026-03-02 10:00:01"),
+            ("B", 1, 5, "2026-03-02 10:00:01"), ("B", 1, 6, None), ("B", 2, 4, None), ("B", 2, 4, None)]
+    readings = spark.createDataFrame(rows, "VIN string, timestamp int, msg_id long, received_at string").select(
+        "VIN", "timestamp", "msg_id", F.col("received_at").cast("timestamp").alias("received_at"), *[F.col("msg_id").cast("double").alias(n) for n in names])
+    found = tel.dedup_readings(readings)
+    assert sorted((r.VIN, r.timestamp, r.msg_id, r.copies, r.speed) for r in found.collect()) == [
+        ("A", 1, 8, 3, 8.0), ("B", 1, 6, 2, 6.0), ("B", 2, 4, 2, 4.0)]
+    assert "extremumOrdering" not in found._jdf.queryExecution().executedPlan().toString()
